@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import MONEY_SUM
+from ledgerline.sources import tables
 
 
 def count_per_key(df: DataFrame, keys: Sequence[str], name: str = "row_count") -> DataFrame:
@@ -40,3 +41,49 @@ def rounded_sum_per_key(df: DataFrame, keys: Sequence[str], measure: str,
     Rounding each row first and then summing gives a different, wrong total.
     """
     return df.groupBy(*keys).agg(F.round(exact_sum(measure), scale).alias(name))
+
+
+# ---------------------------------------------------------------- jobs
+
+def run_agg_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return count_per_key(tables.items(spark, data_dir), ["order_item_product_id"], "line_count")
+
+
+def run_agg_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sum_per_key(tables.items(spark, data_dir), ["order_item_product_id"],
+                       "order_item_subtotal")
+
+
+def run_agg_sum_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sum_per_key(tables.items(spark, data_dir),
+                       ["order_item_order_id", "order_item_product_id"], "order_item_subtotal")
+
+
+def run_agg_sum_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rounded_sum_per_key(tables.items(spark, data_dir), ["order_item_product_id"],
+                               "order_item_subtotal", scale=2)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+AGG_COUNT_SQL = """
+SELECT order_item_product_id, count(*) AS line_count FROM order_items
+GROUP BY order_item_product_id
+"""
+
+AGG_SUM_SQL = """
+SELECT order_item_product_id, CAST(sum(order_item_subtotal) AS DECIMAL(27,4)) AS revenue
+FROM order_items GROUP BY order_item_product_id
+"""
+
+AGG_SUM_MULTI_KEY_SQL = """
+SELECT order_item_order_id, order_item_product_id,
+       CAST(sum(order_item_subtotal) AS DECIMAL(27,4)) AS revenue
+FROM order_items GROUP BY order_item_order_id, order_item_product_id
+"""
+
+AGG_SUM_ROUNDED_SQL = """
+SELECT order_item_product_id,
+       CAST(round(CAST(sum(order_item_subtotal) AS DECIMAL(27,4)), 2) AS DECIMAL(26,2)) AS revenue
+FROM order_items GROUP BY order_item_product_id
+"""

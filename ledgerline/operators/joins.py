@@ -14,12 +14,15 @@ shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline import schemas
+from ledgerline.functions import expressions as X
 from ledgerline.session import held_setting
+from ledgerline.sources import tables
 
 ORDER_KEY = "order_id"
 ITEM_KEY = "order_item_order_id"
@@ -119,4 +122,48 @@ def held_broadcast_limit(spark: SparkSession, max_bytes: int):
     return held_setting(spark, AUTO_BROADCAST_KEY, int(max_bytes))
 
 
-ORDER_ITEM_COLUMNS = schemas.ORDER_COLUMNS + schemas.ITEM_COLUMNS
+
+# ---------------------------------------------------------------- jobs
+
+BROADCAST_WINDOW = (dt.date(2022, 3, 14), dt.date(2022, 3, 16))
+
+
+def run_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return join_inner(tables.orders(spark, data_dir), tables.items(spark, data_dir))
+
+
+def run_join_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    return join_left(tables.orders(spark, data_dir), tables.items(spark, data_dir))
+
+
+def run_join_anti(spark: SparkSession, data_dir: str) -> DataFrame:
+    return join_anti(tables.orders(spark, data_dir), tables.items(spark, data_dir))
+
+
+def run_join_broadcast(spark: SparkSession, data_dir: str,
+                       window: tuple[dt.date, dt.date] = BROADCAST_WINDOW) -> DataFrame:
+    orders = tables.orders(spark, data_dir).where(X.in_half_open("order_date", *window))
+    return join_broadcast(orders, tables.items(spark, data_dir))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+JOIN_INNER_SQL = """
+SELECT o.*, i.* FROM retail_orders o JOIN order_items i ON o.order_id = i.order_item_order_id
+"""
+
+JOIN_LEFT_SQL = """
+SELECT o.*, i.* FROM retail_orders o LEFT JOIN order_items i
+  ON o.order_id = i.order_item_order_id
+"""
+
+JOIN_ANTI_SQL = """
+SELECT o.* FROM retail_orders o
+WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_item_order_id = o.order_id)
+"""
+
+JOIN_BROADCAST_SQL = """
+SELECT o.*, i.* FROM retail_orders o JOIN order_items i ON o.order_id = i.order_item_order_id
+WHERE o.order_date >= TIMESTAMP '2022-03-14 00:00:00'
+  AND o.order_date < TIMESTAMP '2022-03-16 00:00:00'
+"""

@@ -205,19 +205,23 @@ def csv_well_formed(line: ColumnOrName) -> Column:
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of one CSV line as an array of text.
+    """The fields of one CSV line as an array of text, null when malformed.
 
     Quoted fields lose their enclosing quotes and doubled inner quotes become
-    one; empty fields become null.  Only meaningful for well-formed lines.
+    one; empty fields become null.  A line without any quote is split on
+    commas directly; only lines with quotes go through the field pattern.
     """
-    raw = F.regexp_extract_all(_col(line), F.lit(_EACH_FIELD), 1)
-    return F.transform(
-        raw,
-        lambda f: F.nullif(
-            F.when(
-                f.startswith('"'),
-                F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-            ).otherwise(f),
-            F.lit(""),
-        ),
+    text = _col(line)
+    quoted = F.regexp_extract_all(text, F.lit(_EACH_FIELD), 1)
+    unquoted = F.transform(
+        quoted,
+        lambda f: F.when(
+            f.startswith('"'),
+            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
+        ).otherwise(f),
     )
+    fields = (
+        F.when(~text.contains('"'), F.split(text, ",", -1))
+        .when(text.rlike(_WELL_FORMED), unquoted)
+    )
+    return F.transform(fields, lambda f: F.nullif(f, F.lit("")))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.functions import expressions as X
+from ledgerline.sources.writers import CSV_NULL_MARK
 
 LAYOUTS = ("csv_header", "csv", "orc", "parquet")
 
@@ -44,12 +45,14 @@ def scan_csv_raw(spark: SparkSession, path: str, n_columns: int) -> DataFrame:
 def scan_csv_header(spark: SparkSession, path: str) -> DataFrame:
     """CSV whose first line names the columns; every column is text.
 
-    Files written by ``write_result`` may hold line breaks inside quoted
-    values, so records may span lines.
+    An unquoted empty field is null and a quoted empty field (``""``) is
+    empty text.  Quoted values may hold line breaks, so records may span
+    lines.
     """
     return spark.read.options(
         header="true", escape='"', multiLine="true", inferSchema="false",
         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+        nullValue=CSV_NULL_MARK,
     ).csv(path)
 
 

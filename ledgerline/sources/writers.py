@@ -25,7 +25,7 @@ MODES = ("errorifexists", "overwrite", "append", "ignore")
 
 # Marker read in place of an unquoted empty CSV field, so that a null and an
 # empty string written by ``write_result`` come back as null and "" again.
-_CSV_NULL_MARK = "\u0000"
+CSV_NULL_MARK = "\u0000"
 _JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -122,7 +122,7 @@ def read_result(spark: SparkSession, path: str, fmt: str, schema: T.StructType |
     if fmt == "csv":
         reader = spark.read.options(
             header=str(bool(header)).lower(), escape='"', multiLine="true",
-            nullValue=_CSV_NULL_MARK, mode="FAILFAST",
+            nullValue=CSV_NULL_MARK, mode="FAILFAST",
         )
         if schema is not None:
             reader = reader.schema(schema)

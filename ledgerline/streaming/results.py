@@ -1,0 +1,74 @@
+"""Keeping aggregate results current while rows arrive, exactly once.
+
+A streaming aggregation keeps its running totals in Spark's state store,
+which is checkpointed with the query, and emits, after each micro-batch,
+the new totals of the keys that batch changed (``update`` output mode).
+No watermark is set: rows may arrive after rows with later dates and must
+still count, so no group is ever closed.
+
+The sink writes each micro-batch's changed totals to its own folder,
+``<result>/epoch=<batch id>``, replacing that folder if the batch runs
+again after a failure, so a replayed batch never counts twice.  The current
+result is, per key, the total from the newest epoch that changed it.
+Progress (which input files were read, and the state) lives in the query's
+checkpoint folder, so a restarted query resumes where it stopped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+EPOCH = "epoch"
+
+
+def epoch_folder(path: str, epoch_id: int) -> str:
+    return f"{path.rstrip('/')}/{EPOCH}={epoch_id}"
+
+
+def write_changes(path: str):
+    """A ``foreachBatch`` function that stores each batch's changed rows."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(epoch_folder(path, epoch_id))
+
+    return write
+
+
+def start_update_stream(aggregated: DataFrame, result_path: str, checkpoint: str,
+                        *, available_now: bool = True, name: str | None = None
+                        ) -> StreamingQuery:
+    """Run a streaming aggregation, storing changed totals after each batch.
+
+    ``available_now`` processes everything present and stops, which suits
+    scheduled runs; otherwise the query keeps running.
+    """
+    writer = (
+        aggregated.writeStream.outputMode("update")
+        .foreachBatch(write_changes(result_path))
+        .option("checkpointLocation", checkpoint)
+    )
+    if name:
+        writer = writer.queryName(name)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def current_result(spark: SparkSession, result_path: str, keys: Sequence[str],
+                   schema) -> DataFrame:
+    """The latest total per key across all stored epochs (null keys included)."""
+    values = [f.name for f in schema.fields if f.name not in keys]
+    try:
+        stored = spark.read.parquet(result_path)
+    except Exception:  # nothing stored yet: no rows have arrived
+        return spark.createDataFrame([], schema)
+    latest = stored.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(EPOCH)).alias("_latest")
+    )
+    return latest.select(
+        *[F.col(k).cast(schema[k].dataType).alias(k) for k in keys],
+        *[F.col(f"_latest.{v}").cast(schema[v].dataType).alias(v) for v in values],
+    ).select(*schema.fieldNames())

@@ -176,6 +176,17 @@ def run_feed_items_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_items_validation(tables.feed_lines(spark, data_dir))
 
 
+def feed_quarantine(lines: DataFrame) -> DataFrame:
+    """Every feed line of either feed that failed validation, with its reason."""
+    return quarantined_lines(judge_orders_feed(lines)).unionByName(
+        quarantined_lines(judge_items_feed(lines))
+    )
+
+
+def run_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quarantine(tables.feed_lines(spark, data_dir))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 # One CSV field: quoted (doubled quotes inside) or unquoted without commas.

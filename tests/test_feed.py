@@ -70,3 +70,23 @@ def test_items_feed_verdicts(spark):
 def test_other_feed_lines_are_not_judged(spark):
     judged = feed.judge_orders_feed(lines(spark, "order_items/", ITEM_LINES))
     assert judged.count() == 0
+
+
+def test_every_line_gets_exactly_one_verdict(spark, odd_dir):
+    from ledgerline.sources import tables
+
+    lines = tables.feed_lines(spark, odd_dir)
+    total = 0
+    for judge in (feed.judge_orders_feed, feed.judge_items_feed):
+        c = feed.verdict_counts(judge(lines))
+        total += c.valid + c.quarantined + c.skipped
+    assert total == lines.count()
+    quarantined = feed.feed_quarantine(lines)
+    assert quarantined.where("reason IS NULL").count() == 0
+    assert quarantined.count() == lines.count() - (
+        feed.feed_orders_validation(lines).count() + feed.feed_items_validation(lines).count()
+        + lines.where("regexp_replace(line, '\\r$', '') = '' OR line IN "
+                      "('order_id,order_date,order_product_id,order_status', "
+                      "'order_item_id,order_item_order_id,order_item_product_id,"
+                      "order_item_quantity,order_item_subtotal,order_item_product_price')").count()
+    )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import expressions as X
+from ledgerline.session import spread_for_cpu
 from ledgerline.sources import tables
 from ledgerline.sources.writers import write_result
 
@@ -45,7 +46,7 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
 
 def _judge(lines: DataFrame, header: str, n_fields: int, typed, rules) -> DataFrame:
     text = X.drop_one_trailing_cr("line")
-    staged = lines.select(
+    staged = spread_for_cpu(lines).select(
         "file_name", "line_no", "line", text.alias("_text"),
     ).withColumn("_fields", X.csv_fields("_text"))
     f = [_field(F.col("_fields"), i) for i in range(n_fields)]
@@ -56,7 +57,7 @@ def _judge(lines: DataFrame, header: str, n_fields: int, typed, rules) -> DataFr
     ] + rules(f, typed_cols)
     failure = _first_failure(checks)
     skipped = (F.col("_text") == "") | (F.col("_text") == header)
-    return staged.select(
+    judged = F.struct(
         "file_name", "line_no", "line",
         F.when(skipped, F.lit(SKIPPED))
         .when(failure.isNull(), F.lit(VALID))
@@ -64,6 +65,11 @@ def _judge(lines: DataFrame, header: str, n_fields: int, typed, rules) -> DataFr
         F.when(~skipped, failure).alias("reason"),
         *[c.alias(name) for name, c in typed_cols.items()],
     )
+    # The judged line leaves through a generator.  Spark does not push a
+    # filter below a generator, so selecting valid or quarantined lines
+    # filters the finished verdicts instead of re-running the parsing and
+    # every check inside the filter.
+    return staged.select(F.inline(F.array(judged)))
 
 
 def _orders_typed(f):

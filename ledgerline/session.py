@@ -88,6 +88,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over the cluster's cores when they arrive in fewer
+    partitions than that, for CPU-heavy per-row work.
+
+    A Parquet row group is never split, so a large single-group file reaches
+    one task; input already read in enough partitions is left as it is, with
+    no added shuffle.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def build_session(app_name: str = "ledgerline", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session configured for these jobs.

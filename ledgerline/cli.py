@@ -90,7 +90,8 @@ def _fulfilled(spark, a):
 
 
 def _order_counts(spark, a):
-    return _write(orders.order_count_by_date(_orders(spark, a)), a, fmt="orc", max_files=1)
+    # one file: the small result is moved to one task after a parallel aggregation
+    return _write(orders.order_count_by_date(_orders(spark, a)), a, fmt="orc", files=1)
 
 
 def _revenue_by_date(spark, a):

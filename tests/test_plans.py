@@ -94,3 +94,20 @@ def test_no_python_in_the_plan(both, build):
     text = plan(df)
     assert "PythonUDF" not in text and "EvalPython" not in text
     assert "*(" in text
+
+
+def test_lines_are_totalled_per_order_before_the_join(both):
+    o, i = both
+    text = plan(revenue.revenue_by_date(o, i))
+    join_at = text.index("Join")
+    below = text[join_at:]
+    assert "partial_sum(order_item_subtotal" in below
+
+
+def test_sort_on_a_coarse_key_gets_a_splittable_tie_breaker(both):
+    from ledgerline.operators import sorts
+
+    o, _ = both
+    text = plan(sorts.sort_ascending(o, ["order_date"], tie_breakers=["order_id"]))
+    exchange = text.split("rangepartitioning(")[1].split("\n")[0]
+    assert exchange.startswith("order_date") and "order_id" in exchange

@@ -55,9 +55,17 @@ def distinct_line_keys(items: DataFrame) -> DataFrame:
 
 
 def join_anti(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Order rows that no line points at; a null order id is always kept."""
+    """Order rows that no line points at; a null order id is always kept.
+
+    Orders with a null id cannot match and skip the join.  The rest go
+    through the same shuffle of non-null orders that an inner join of the
+    same tables uses, so a plan holding both (``join_left``) shuffles the
+    orders once and reuses the exchange.
+    """
     keys = distinct_line_keys(items)
-    return orders.join(keys, orders[ORDER_KEY] == keys[ITEM_KEY], "left_anti")
+    keyed = orders.where(F.col(ORDER_KEY).isNotNull())
+    unmatched = keyed.join(keys, keyed[ORDER_KEY] == keys[ITEM_KEY], "left_anti")
+    return unmatched.unionByName(orders.where(F.col(ORDER_KEY).isNull()))
 
 
 def join_left(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -111,3 +111,20 @@ def test_sort_on_a_coarse_key_gets_a_splittable_tie_breaker(both):
     text = plan(sorts.sort_ascending(o, ["order_date"], tie_breakers=["order_id"]))
     exchange = text.split("rangepartitioning(")[1].split("\n")[0]
     assert exchange.startswith("order_date") and "order_id" in exchange
+
+
+def test_left_join_shuffles_the_orders_once(spark, both):
+    o, i = both
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    aqe_key = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    old, old_aqe = spark.conf.get(key), spark.conf.get(aqe_key, None)
+    spark.conf.set(key, "-1")
+    spark.conf.set(aqe_key, "-1")
+    try:
+        df = joins.join_left(o, i)
+        df.collect()
+        final = plan(df).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set(key, old)
+        spark.conf.unset(aqe_key) if old_aqe is None else spark.conf.set(aqe_key, old_aqe)
+    assert "ReusedExchange" in final

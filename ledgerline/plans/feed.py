@@ -157,9 +157,12 @@ def verdict_counts(judged: DataFrame) -> FeedCounts:
 
 
 def load_feed(judged: DataFrame, columns, rows_path: str, quarantine_path: str,
-              mode: str = "append") -> FeedCounts:
+              mode: str = "overwrite") -> FeedCounts:
     """Write valid rows and quarantined lines, and report the verdict counts.
 
+    By default both outputs are replaced, so running the job again on the
+    same feed gives the same tables rather than repeated rows.
+
     The judged lines are kept (memory, then disk) for the two writes and the
     count; a lost executor's share is recomputed from the source lines.
     """

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import schemas
 from ledgerline.plans import audits, feed, orders, outputs, revenue, tables
-from ledgerline.session import build_session, scratch_dir
+from ledgerline.session import build_session, input_bytes, scratch_dir, size_shuffles_for
 from ledgerline.sources import files
 from ledgerline.sources.tables import table_path
 from ledgerline.sources.writers import (
@@ -234,13 +234,15 @@ def parse(argv: list[str]) -> JobArgs:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (a metadata call)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def validate(spark: SparkSession, a: JobArgs) -> Job:
-    """Reject a request before any work starts."""
+def check_request(a: JobArgs) -> Job:
+    """Checks that need no Spark: job name, format, layout, month, window,
+    inputs given, and target not overlapping an input."""
     job = JOBS.get(a.job)
     if job is None:
         raise JobError(f"unknown job {a.job!r}; known jobs: {', '.join(JOBS)}")
@@ -253,11 +255,8 @@ def validate(spark: SparkSession, a: JobArgs) -> Job:
     if a.days_back < 0:
         raise JobError("--days-back must not be negative")
     for name in job.needs:
-        path = getattr(a, name)
-        if not path:
+        if not getattr(a, name):
             raise JobError(f"job {a.job} needs --{name}")
-        if not _exists(spark, path):
-            raise JobError(f"--{name} path does not exist: {path}")
     try:
         check_not_overlapping(a.target, [getattr(a, n) for n in INPUTS if getattr(a, n)])
     except OutputError as e:
@@ -265,10 +264,27 @@ def validate(spark: SparkSession, a: JobArgs) -> Job:
     return job
 
 
-def run_job(spark: SparkSession, argv: list[str]) -> dict:
-    """Parse, validate and run one job in an existing session."""
+def validate(spark: SparkSession, a: JobArgs) -> Job:
+    """Reject a request before any work starts, including missing inputs."""
+    job = check_request(a)
+    for name in job.needs:
+        path = getattr(a, name)
+        if not _exists(spark, path):
+            raise JobError(f"--{name} path does not exist: {path}")
+    return job
+
+
+def run_job(spark: SparkSession, argv: list[str], size_shuffles: bool = False) -> dict:
+    """Parse, validate and run one job in an existing session.
+
+    With ``size_shuffles`` the session's shuffle partition count is first
+    set from the total size of the job's inputs.
+    """
     args = parse(argv)
     job = validate(spark, args)
+    if size_shuffles:
+        paths = [getattr(args, n) for n in job.needs]
+        size_shuffles_for(spark, input_bytes(spark, paths))
     return {"job": args.job, **job.run(spark, args)}
 
 
@@ -276,12 +292,13 @@ def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     try:
         args = parse(argv)
+        check_request(args)
     except JobError as e:
         print(f"error: {e}", file=sys.stderr)
         return 2
     spark = build_session(f"ledgerline-{args.job}")
     try:
-        print(json.dumps(run_job(spark, argv), default=str))
+        print(json.dumps(run_job(spark, argv, size_shuffles=True), default=str))
         return 0
     except JobError as e:
         print(f"error: {e}", file=sys.stderr)

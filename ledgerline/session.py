@@ -102,6 +102,36 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     return df.repartition(want)
 
 
+# Target bytes of one shuffle partition after adaptive coalescing.
+ADVISORY_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total size of the files under ``paths`` (a listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        total += p.getFileSystem(conf).getContentSummary(p).getLength()
+    return total
+
+
+def size_shuffles_for(spark: SparkSession, total_input_bytes: int) -> int:
+    """Set the initial shuffle partition count from the input size.
+
+    One partition per advisory size of input, never fewer than twice the
+    cores; adaptive execution then merges partitions that come out small, so
+    a generous start costs little while a too-small one spills.  Returns the
+    count set.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(2 * cores, -(-total_input_bytes // ADVISORY_PARTITION_BYTES))
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(ADVISORY_PARTITION_BYTES))
+    return wanted
+
+
 def build_session(app_name: str = "ledgerline", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session configured for these jobs.

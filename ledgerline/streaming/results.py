@@ -6,12 +6,20 @@ the new totals of the keys that batch changed (``update`` output mode).
 No watermark is set: rows may arrive after rows with later dates and must
 still count, so no group is ever closed.
 
-The sink writes each micro-batch's changed totals to its own folder,
-``<result>/epoch=<batch id>``, replacing that folder if the batch runs
-again after a failure, so a replayed batch never counts twice.  The current
-result is, per key, the total from the newest epoch that changed it.
-Progress (which input files were read, and the state) lives in the query's
-checkpoint folder, so a restarted query resumes where it stopped.
+The result store under ``<result>`` has two parts:
+
+* ``changes/epoch=<batch id>``: each micro-batch's changed totals, written
+  to the batch's own folder and replaced if the batch runs again after a
+  failure, so a replayed batch never counts twice;
+* ``snapshots/upto=<batch id>``: every ``snapshot_every`` batches, the whole
+  current result, so that reading it never has to go through the entire
+  change history.
+
+The current result is the newest snapshot overlaid, key by key, with the
+totals of later batches.  Progress (which input files were read, and the
+state) lives in the query's checkpoint folder, so a restarted query resumes
+where it stopped.  Folders of old batches are never removed here; once a
+snapshot covers them an operator may delete them.
 """
 
 from __future__ import annotations
@@ -20,27 +28,95 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 EPOCH = "epoch"
+SNAPSHOT_EVERY = 100
 
 
 def epoch_folder(path: str, epoch_id: int) -> str:
     return f"{path.rstrip('/')}/{EPOCH}={epoch_id}"
 
 
-def write_changes(path: str):
-    """A ``foreachBatch`` function that stores each batch's changed rows."""
+def _changes(path: str) -> str:
+    return f"{path.rstrip('/')}/changes"
+
+
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}/snapshots"
+
+
+def _list_snapshot_epochs(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(_snapshots(path))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    out = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            out.append(int(name[len("upto="):]))
+    return sorted(out)
+
+
+def _result_as_of(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType,
+                  upto: int | None) -> DataFrame:
+    """Latest total per key from the newest snapshot and later changes."""
+    values = [f.name for f in schema.fields if f.name not in keys]
+    snaps = [e for e in _list_snapshot_epochs(spark, path) if upto is None or e <= upto]
+    base_epoch = snaps[-1] if snaps else -1
+    parts = []
+    if snaps:
+        snap = spark.read.schema(schema).parquet(f"{_snapshots(path)}/upto={base_epoch}")
+        parts.append(snap.withColumn(EPOCH, F.lit(base_epoch).cast("long")))
+    try:
+        changes = spark.read.parquet(_changes(path))
+        changes = changes.where(F.col(EPOCH) > base_epoch)
+        if upto is not None:
+            changes = changes.where(F.col(EPOCH) <= upto)
+        parts.append(changes.select(*schema.fieldNames(), F.col(EPOCH).cast("long")))
+    except Exception:  # no batch has written changes yet
+        pass
+    if not parts:
+        return spark.createDataFrame([], schema)
+    stored = parts[0]
+    for p in parts[1:]:
+        stored = stored.unionByName(p)
+    latest = stored.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(EPOCH)).alias("_latest")
+    )
+    return latest.select(
+        *[F.col(k).cast(schema[k].dataType).alias(k) for k in keys],
+        *[F.col(f"_latest.{v}").cast(schema[v].dataType).alias(v) for v in values],
+    ).select(*schema.fieldNames())
+
+
+def write_changes(path: str, keys: Sequence[str] | None = None,
+                  snapshot_every: int = SNAPSHOT_EVERY):
+    """A ``foreachBatch`` function that stores each batch's changed rows.
+
+    With ``keys`` given, every ``snapshot_every``-th batch also writes a
+    snapshot of the whole current result.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(epoch_folder(path, epoch_id))
+        batch.write.mode("overwrite").parquet(epoch_folder(_changes(path), epoch_id))
+        if keys is not None and snapshot_every and epoch_id % snapshot_every == snapshot_every - 1:
+            spark = batch.sparkSession
+            current = _result_as_of(spark, path, keys, batch.schema, upto=epoch_id)
+            current.write.mode("overwrite").parquet(f"{_snapshots(path)}/upto={epoch_id}")
 
     return write
 
 
 def start_update_stream(aggregated: DataFrame, result_path: str, checkpoint: str,
-                        *, available_now: bool = True, name: str | None = None
-                        ) -> StreamingQuery:
+                        *, keys: Sequence[str] | None = None, available_now: bool = True,
+                        name: str | None = None,
+                        snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Run a streaming aggregation, storing changed totals after each batch.
 
     ``available_now`` processes everything present and stops, which suits
@@ -48,7 +124,7 @@ def start_update_stream(aggregated: DataFrame, result_path: str, checkpoint: str
     """
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(write_changes(result_path))
+        .foreachBatch(write_changes(result_path, keys, snapshot_every))
         .option("checkpointLocation", checkpoint)
     )
     if name:
@@ -58,17 +134,6 @@ def start_update_stream(aggregated: DataFrame, result_path: str, checkpoint: str
 
 
 def current_result(spark: SparkSession, result_path: str, keys: Sequence[str],
-                   schema) -> DataFrame:
-    """The latest total per key across all stored epochs (null keys included)."""
-    values = [f.name for f in schema.fields if f.name not in keys]
-    try:
-        stored = spark.read.parquet(result_path)
-    except Exception:  # nothing stored yet: no rows have arrived
-        return spark.createDataFrame([], schema)
-    latest = stored.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(EPOCH)).alias("_latest")
-    )
-    return latest.select(
-        *[F.col(k).cast(schema[k].dataType).alias(k) for k in keys],
-        *[F.col(f"_latest.{v}").cast(schema[v].dataType).alias(v) for v in values],
-    ).select(*schema.fieldNames())
+                   schema: T.StructType) -> DataFrame:
+    """The latest total per key (null keys included)."""
+    return _result_as_of(spark, result_path, keys, schema, upto=None)

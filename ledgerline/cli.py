@@ -165,9 +165,10 @@ def _status_loads(spark, a):
     name = f"{a.database}.order_status"
     if not spark.catalog.tableExists(name):
         tables.create_status_table(spark, name, _orders(spark, a))
-    run = tables.apply_pending_loads(spark, name, _updates(spark, a), a.target)
+    run = tables.apply_pending_loads(spark, name, _updates(spark, a))
+    tables.rejected_changes(spark, name).write.mode("overwrite").parquet(a.target)
     return {"table": name, "applied": run.applied if run else [],
-            "rejected": run.rejected if run else []}
+            "rejected": run.rejected if run else [], "rejected_changes": a.target}
 
 
 def _upsert(spark, a):

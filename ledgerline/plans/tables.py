@@ -6,7 +6,9 @@ the caller's location (on a cluster, a shared file system).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,8 +108,24 @@ def scan_table(spark: SparkSession, updates: DataFrame, database: str = DATABASE
 
 
 # ------------------------------------------------ status table with progress
+#
+# A status table's version folder is named ``v-load-<L>-batches-<B>-<id>``:
+# its rows are the start rows with loads 1..L applied, built from the first B
+# staged micro-batches of changes (B is 0 outside streaming).  The name
+# changes in the same catalog update that publishes the rows, so the table
+# itself records how far it has got.  Changes of rejected loads up to L sit
+# beside the rows in ``<version>/_rejected``, a folder Spark skips when it
+# reads the table.
 
-_VERSION_TAG = "load-"
+_VERSION = re.compile(r"^v-load-(\d+)-batches-(\d+)-")
+REJECTED = "_rejected"
+
+
+@dataclass(frozen=True)
+class StatusVersion:
+    folder: str
+    last_load: int
+    batches: int
 
 
 def current_location(spark: SparkSession, name: str) -> str:
@@ -115,16 +133,53 @@ def current_location(spark: SparkSession, name: str) -> str:
     return next(r["data_type"] for r in rows if r["col_name"] == "Location")
 
 
+def _version_of(folder: str) -> StatusVersion:
+    m = _VERSION.match(folder.rstrip("/").rsplit("/", 1)[-1])
+    if m:
+        return StatusVersion(folder, int(m.group(1)), int(m.group(2)))
+    return StatusVersion(folder, 0, 0)
+
+
+def current_version(spark: SparkSession, name: str) -> StatusVersion:
+    return _version_of(current_location(spark, name))
+
+
+def status_versions(spark: SparkSession, name: str) -> list[StatusVersion]:
+    """Every complete version folder of a status table (a listing, no data read)."""
+    current = current_location(spark, name).rstrip("/")
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(current).getParent()
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for st in fs.listStatus(root):
+        path = st.getPath()
+        tagged = _VERSION.match(path.getName())
+        if not path.getName().startswith("v-"):
+            continue
+        done = jvm.org.apache.hadoop.fs.Path(jvm.org.apache.hadoop.fs.Path(path, REJECTED),
+                                             "_SUCCESS")
+        if tagged and not fs.exists(done):
+            continue  # a version whose writing never finished
+        out.append(_version_of(path.toString()))
+    return out
+
+
 def last_applied_load(spark: SparkSession, name: str) -> int:
-    """The last load a status table has taken in, read from its version folder.
+    """The last load a status table has taken in."""
+    return current_version(spark, name).last_load
 
-    The load number is part of the folder the table points at, so it changes
-    in the same catalog update that makes the new rows visible.
-    """
-    folder = current_location(spark, name).rstrip("/").rsplit("/", 1)[-1]
-    if folder.startswith("v-" + _VERSION_TAG):
-        return int(folder[len("v-" + _VERSION_TAG):].split("-", 1)[0])
-    return 0
+
+def rejected_changes(spark: SparkSession, name: str) -> DataFrame:
+    """Changes of every load the status table has rejected so far."""
+    return _rejected_of(spark, current_version(spark, name))
+
+
+def _rejected_of(spark: SparkSession, version: StatusVersion) -> DataFrame:
+    path = f"{version.folder.rstrip('/')}/{REJECTED}"
+    try:
+        return spark.read.schema(schemas.STATUS_UPDATES).parquet(path)
+    except Exception:  # no load rejected up to this version
+        return spark.createDataFrame([], schemas.STATUS_UPDATES)
 
 
 def create_status_table(spark: SparkSession, name: str, orders: DataFrame) -> None:
@@ -133,31 +188,41 @@ def create_status_table(spark: SparkSession, name: str, orders: DataFrame) -> No
     catalog.insert_rows(order_status_rows(orders), name)
 
 
-def apply_pending_loads(spark: SparkSession, name: str, updates: DataFrame,
-                        rejected_path: str, up_to: int | None = None) -> LoadRun | None:
-    """Apply every load newer than the table's last one (up to ``up_to``).
+def apply_from_version(spark: SparkSession, name: str, base: StatusVersion,
+                       pending: DataFrame, batches: int) -> LoadRun | None:
+    """Apply ``pending`` loads to the rows of version ``base`` and publish the result.
 
-    The loads of one run commit together with one catalog update; the
-    table's version folder records the last load taken in, so a restart
-    resumes at the next load and applies none twice.  Changes of rejected
-    loads are written to ``rejected_path``, one folder per load, so that a
-    repeated run rewrites rather than duplicates them.
+    The loads of one run commit together with one catalog update.
     """
-    last = last_applied_load(spark, name)
-    pending = updates.where(F.col("batch_no") > last)
-    if up_to is not None:
-        pending = pending.where(F.col("batch_no") <= up_to)
     if pending.isEmpty():
         return None
-    run = apply_loads(spark.table(name), pending)
+    start = spark.read.schema(schemas.STATUS_TABLE).parquet(base.folder)
+    run = apply_loads(start, pending)
+    kept = _rejected_of(spark, base).where(F.col("batch_no") <= base.last_load)
     if run.rejected_rows is not None:
-        (run.rejected_rows.write.mode("overwrite").partitionBy("batch_no")
-         .option("partitionOverwriteMode", "dynamic").parquet(rejected_path))
-    tag = f"{_VERSION_TAG}{run.last_load:06d}"
-    catalog.replace_rows(spark, name, run.table, tag=tag)
+        kept = kept.unionByName(run.rejected_rows.select(*schemas.STATUS_UPDATES.fieldNames()))
+
+    def with_rejected(version: str) -> None:
+        kept.write.mode("errorifexists").parquet(f"{version}/{REJECTED}")
+
+    tag = f"load-{run.last_load:06d}-batches-{batches:09d}"
+    catalog.replace_rows(spark, name, run.table, tag=tag, before_switch=with_rejected)
     return run
 
 
+def apply_pending_loads(spark: SparkSession, name: str, updates: DataFrame,
+                        up_to: int | None = None) -> LoadRun | None:
+    """Apply every load newer than the table's last one (up to ``up_to``).
+
+    A restart resumes at the next load and applies none twice.
+    """
+    base = current_version(spark, name)
+    pending = updates.where(F.col("batch_no") > base.last_load)
+    if up_to is not None:
+        pending = pending.where(F.col("batch_no") <= up_to)
+    return apply_from_version(spark, name, base, pending, base.batches)
+
+
 # ---------------------------------------------------------------- jobs
 
 def _database(spark: SparkSession) -> str:

@@ -92,3 +92,23 @@ def test_creating_an_existing_table_fails_unless_asked(spark, database):
     catalog.create_parquet_table(spark, name, schema, if_not_exists=True)
     with pytest.raises(ValueError):
         catalog.create_parquet_table(spark, name, schema)
+
+
+def test_small_source_is_broadcast_and_large_source_shuffled_same_rows(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from ledgerline.sources import tables
+
+    target = tables.orders(spark, odd_dir).select("order_id", "order_status")
+    source = tables.status_updates(spark, odd_dir).where(F.col("batch_no") == 8) \
+        .select("order_id", "order_status")
+    shipped = merged_rows(target, source, ["order_id"], ["order_status"])
+    shuffled = merged_rows(target, source, ["order_id"], ["order_status"],
+                           max_broadcast_bytes=0)
+    assert "BroadcastHashJoin" in shipped._jdf.queryExecution().executedPlan().toString()
+    assert collections.Counter(map(tuple, shipped.collect())) == collections.Counter(
+        map(tuple, shuffled.collect()))
+    with pytest.raises(MergeConflict):
+        load7 = tables.status_updates(spark, odd_dir).where(F.col("batch_no") == 7) \
+            .select("order_id", "order_status")
+        merged_rows(target, load7, ["order_id"], ["order_status"], max_broadcast_bytes=0)

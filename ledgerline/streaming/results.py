@@ -1,30 +1,28 @@
-"""Keeping aggregate results current while rows arrive, exactly once.
-
-A streaming aggregation keeps its running totals in Spark's state store,
-which is checkpointed with the query, and emits, after each micro-batch,
-the new totals of the keys that batch changed (``update`` output mode).
-No watermark is set: rows may arrive after rows with later dates and must
-still count, so no group is ever closed.
-
-The result store under ``<result>`` has two parts:
-
-* ``changes/epoch=<batch id>``: each micro-batch's changed totals, written
-  to the batch's own folder and replaced if the batch runs again after a
-  failure, so a replayed batch never counts twice;
-* ``snapshots/upto=<batch id>``: every ``snapshot_every`` batches, the whole
-  current result, so that reading it never has to go through the entire
-  change history.
-
-The current result is the newest snapshot overlaid, key by key, with the
-totals of later batches.  Progress (which input files were read, and the
-state) lives in the query's checkpoint folder, so a restarted query resumes
-where it stopped.  Folders of old batches are never removed here; once a
-snapshot covers them an operator may delete them.
+"""Keeping additive results current while rows arrive, exactly once.
+
+Each micro-batch is turned into *deltas*: per key, what that batch's rows
+add to the result (a sum of subtotals, a row count).  The sink writes the
+deltas of batch ``n`` to ``changes/epoch=<n>``, replacing that folder if the
+batch runs again after a failure, so a replayed batch never counts twice.
+The current result is, per key, the sum of all deltas; a sum needs no
+ordering, so rows that arrive after rows with later dates count like any
+other and no group is ever closed.
+
+Every ``snapshot_every`` batches the whole current result is written to
+``snapshots/upto=<n>``, so that reading it starts from the newest snapshot
+and adds only the later deltas instead of going through the entire change
+history.  Which input files were read lives in the query's checkpoint
+folder, so a restarted query resumes where it stopped.  Folders of old
+batches are never removed here; once a snapshot covers them an operator may
+delete them.
+
+Sums skip nulls, and a key whose every delta is null stays null, which is
+exactly how the batch reports treat an all-null group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +45,8 @@ def _snapshots(path: str) -> str:
     return f"{path.rstrip('/')}/snapshots"
 
 
-def _list_snapshot_epochs(spark: SparkSession, path: str) -> list[int]:
+def _snapshot_epochs(spark: SparkSession, path: str) -> list[int]:
+    """Batch numbers of the finished snapshots (a listing, no data read)."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(_snapshots(path))
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -56,84 +55,70 @@ def _list_snapshot_epochs(spark: SparkSession, path: str) -> list[int]:
     out = []
     for status in fs.listStatus(folder):
         name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("upto=") and fs.exists(done):
             out.append(int(name[len("upto="):]))
     return sorted(out)
 
 
 def _result_as_of(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType,
                   upto: int | None) -> DataFrame:
-    """Latest total per key from the newest snapshot and later changes."""
+    """Per key, the newest snapshot plus the deltas of later batches."""
     values = [f.name for f in schema.fields if f.name not in keys]
-    snaps = [e for e in _list_snapshot_epochs(spark, path) if upto is None or e <= upto]
-    base_epoch = snaps[-1] if snaps else -1
+    snaps = [e for e in _snapshot_epochs(spark, path) if upto is None or e <= upto]
+    base = snaps[-1] if snaps else -1
     parts = []
     if snaps:
-        snap = spark.read.schema(schema).parquet(f"{_snapshots(path)}/upto={base_epoch}")
-        parts.append(snap.withColumn(EPOCH, F.lit(base_epoch).cast("long")))
+        parts.append(spark.read.schema(schema).parquet(f"{_snapshots(path)}/upto={base}"))
     try:
-        changes = spark.read.parquet(_changes(path))
-        changes = changes.where(F.col(EPOCH) > base_epoch)
+        changes = spark.read.parquet(_changes(path)).where(F.col(EPOCH) > base)
         if upto is not None:
             changes = changes.where(F.col(EPOCH) <= upto)
-        parts.append(changes.select(*schema.fieldNames(), F.col(EPOCH).cast("long")))
-    except Exception:  # no batch has written changes yet
+        parts.append(changes.select(*schema.fieldNames()))
+    except Exception:  # no batch has written deltas yet
         pass
     if not parts:
         return spark.createDataFrame([], schema)
     stored = parts[0]
     for p in parts[1:]:
         stored = stored.unionByName(p)
-    latest = stored.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(EPOCH)).alias("_latest")
-    )
-    return latest.select(
-        *[F.col(k).cast(schema[k].dataType).alias(k) for k in keys],
-        *[F.col(f"_latest.{v}").cast(schema[v].dataType).alias(v) for v in values],
-    ).select(*schema.fieldNames())
-
-
-def write_changes(path: str, keys: Sequence[str] | None = None,
-                  snapshot_every: int = SNAPSHOT_EVERY):
-    """A ``foreachBatch`` function that stores each batch's changed rows.
-
-    With ``keys`` given, every ``snapshot_every``-th batch also writes a
-    snapshot of the whole current result.
+    return stored.groupBy(*keys).agg(
+        *[F.sum(v).cast(schema[v].dataType).alias(v) for v in values]
+    ).select(*[F.col(k).cast(schema[k].dataType).alias(k) for k in keys], *values)
+
+
+def store_batch(deltas: DataFrame, result_path: str, epoch_id: int, keys: Sequence[str],
+                snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Store one batch's deltas, replacing any earlier attempt of the same batch,
+    and write a snapshot every ``snapshot_every`` batches."""
+    deltas.write.mode("overwrite").parquet(epoch_folder(_changes(result_path), epoch_id))
+    if snapshot_every and epoch_id % snapshot_every == snapshot_every - 1:
+        current = _result_as_of(deltas.sparkSession, result_path, keys, deltas.schema,
+                                upto=epoch_id)
+        current.write.mode("overwrite").parquet(f"{_snapshots(result_path)}/upto={epoch_id}")
+
+
+def start_delta_stream(source: DataFrame, deltas: Callable[[DataFrame], DataFrame],
+                       result_path: str, checkpoint: str, keys: Sequence[str], *,
+                       snapshot_every: int = SNAPSHOT_EVERY, available_now: bool = True
+                       ) -> StreamingQuery:
+    """Run ``deltas`` over each micro-batch of ``source`` and store the results.
+
+    ``deltas`` receives the batch as an ordinary DataFrame, so it may use any
+    batch plan, broadcast decisions included.  ``available_now`` processes
+    everything present and stops, which suits scheduled runs; otherwise the
+    query keeps running.
     """
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(epoch_folder(_changes(path), epoch_id))
-        if keys is not None and snapshot_every and epoch_id % snapshot_every == snapshot_every - 1:
-            spark = batch.sparkSession
-            current = _result_as_of(spark, path, keys, batch.schema, upto=epoch_id)
-            current.write.mode("overwrite").parquet(f"{_snapshots(path)}/upto={epoch_id}")
-
-    return write
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        store_batch(deltas(batch), result_path, epoch_id, keys, snapshot_every)
 
-
-def start_update_stream(aggregated: DataFrame, result_path: str, checkpoint: str,
-                        *, keys: Sequence[str] | None = None, available_now: bool = True,
-                        name: str | None = None,
-                        snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
-    """Run a streaming aggregation, storing changed totals after each batch.
-
-    ``available_now`` processes everything present and stops, which suits
-    scheduled runs; otherwise the query keeps running.
-    """
-    writer = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(write_changes(result_path, keys, snapshot_every))
-        .option("checkpointLocation", checkpoint)
-    )
-    if name:
-        writer = writer.queryName(name)
+    writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_result(spark: SparkSession, result_path: str, keys: Sequence[str],
                    schema: T.StructType) -> DataFrame:
-    """The latest total per key (null keys included)."""
+    """The current total per key (null keys included)."""
     return _result_as_of(spark, result_path, keys, schema, upto=None)

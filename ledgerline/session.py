@@ -136,9 +136,8 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session configured for these jobs.
 
-    Adaptive execution re-plans joins and coalesces small shuffle partitions
-    at run time and splits skewed join partitions; the RocksDB state store
-    keeps streaming aggregation state off the JVM heap.
+    Adaptive execution re-plans joins, coalesces small shuffle partitions at
+    run time and splits skewed join partitions.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -147,10 +146,6 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

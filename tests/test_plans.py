@@ -128,3 +128,14 @@ def test_left_join_shuffles_the_orders_once(spark, both):
         spark.conf.set(key, old)
         spark.conf.unset(aqe_key) if old_aqe is None else spark.conf.set(aqe_key, old_aqe)
     assert "ReusedExchange" in final
+
+
+def test_stream_batches_do_not_shuffle_the_orders(both):
+    from ledgerline.streaming import reports
+
+    o, i = both
+    batch = i.limit(500)
+    text = plan(reports.revenue_by_date_deltas(batch, o))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    text = plan(reports.product_day_deltas(batch, o))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text

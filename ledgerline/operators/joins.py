@@ -82,6 +82,21 @@ def join_left(orders: DataFrame, items: DataFrame) -> DataFrame:
     return paired.unionByName(unmatched)
 
 
+def within_key_range(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines whose order id lies between the smallest and largest id of ``orders``.
+
+    A superset of the lines that can join with ``orders``: the join still
+    decides.  The bounds (two numbers from one small aggregate) become a
+    range filter in the lines scan, so Parquet skips row groups whose ids lie
+    outside it; when order ids grow with time, a few days or a month of
+    orders read only the matching stretch of lines.
+    """
+    low, high = orders.agg(F.min(ORDER_KEY), F.max(ORDER_KEY)).first()
+    if low is None:
+        return lines.where(F.lit(False))
+    return lines.where(F.col(ITEM_KEY).between(low, high))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """An upper-bound estimate of a DataFrame's in-memory size, by counting.
 

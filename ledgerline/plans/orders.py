@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import expressions as X
+from ledgerline.operators import joins
 from ledgerline.sources import tables
 
 
@@ -35,14 +36,15 @@ def monthly_order_lines(orders: DataFrame, items: DataFrame, month: str,
     An order qualifies when its date lies in ``month`` (``yyyy-MM``; a
     timestamp range pushed into the scan) and its title-cased status is
     ``Complete`` or ``Closed``.  The status is returned title-cased and the
-    order's day as ``yyyy-MM-dd`` text.
+    order's day as ``yyyy-MM-dd`` text.  The lines scan is narrowed to the
+    month's order-id range before the join.
     """
     picked = orders.where(X.in_month("order_date", month)).select(
         "order_id", "order_product_id",
         X.title_case("order_status").alias("order_status"),
         X.day_text("order_date").alias("date"),
     ).where(F.col("order_status").isin([s[:1].upper() + s[1:].lower() for s in statuses]))
-    lines = items.select(
+    lines = joins.within_key_range(items, picked).select(
         "order_item_id", "order_item_order_id", "order_item_quantity",
         "order_item_subtotal", "order_item_product_price",
     )

@@ -139,3 +139,11 @@ def test_stream_batches_do_not_shuffle_the_orders(both):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
     text = plan(reports.product_day_deltas(batch, o))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_a_narrow_window_reads_only_its_range_of_lines(both):
+    o, i = both
+    text = plan(revenue.recent_revenue(o, i, dt.date(2022, 3, 15)))
+    scan = [line for line in text.splitlines() if "order_items" in line][0]
+    assert "GreaterThanOrEqual(order_item_order_id" in scan
+    assert "LessThanOrEqual(order_item_order_id" in scan

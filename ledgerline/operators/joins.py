@@ -134,10 +134,11 @@ def join_broadcast(orders: DataFrame, items: DataFrame,
 
     When the orders measure under ``max_bytes`` they are sent whole to every
     executor and the lines are joined where they lie, with no shuffle;
-    larger order sets fall back to a shuffled join with the same rows.
+    larger order sets fall back to a shuffled join with the same rows.  The
+    lines scan is narrowed to the orders' id range first.
     """
     small, _ = broadcast_if_small(orders, max_bytes)
-    return join_inner(small, items)
+    return join_inner(small, within_key_range(items, orders))
 
 
 def held_broadcast_limit(spark: SparkSession, max_bytes: int):

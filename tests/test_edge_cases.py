@@ -147,3 +147,10 @@ def test_repeated_order_rows_multiply(spark, small):
     doubled = o.unionByName(o.where("order_id = 5"))
     got = as_dict(revenue.revenue_by_order(doubled, i), "order_item_order_id", "order_revenue")
     assert got[5] == D("45.00")
+
+
+def test_an_empty_window_reads_no_lines(small):
+    o, i = small
+    assert revenue.recent_revenue(o, i, dt.date(2001, 1, 1)).count() == 0
+    assert revenue.recent_revenue_broadcast(o, i, dt.date(2001, 1, 1)).count() == 0
+    assert orders.monthly_order_lines(o, i, "2001-01").count() == 0

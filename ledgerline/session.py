@@ -94,7 +94,9 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 
     A Parquet row group is never split, so a large single-group file reaches
     one task; input already read in enough partitions is left as it is, with
-    no added shuffle.
+    no added shuffle.  Meant for rows read straight from files (or a
+    streaming micro-batch), whose partitions Spark counts without running a
+    job.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:

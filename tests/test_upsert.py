@@ -112,3 +112,13 @@ def test_small_source_is_broadcast_and_large_source_shuffled_same_rows(spark, od
         load7 = tables.status_updates(spark, odd_dir).where(F.col("batch_no") == 7) \
             .select("order_id", "order_status")
         merged_rows(target, load7, ["order_id"], ["order_status"], max_broadcast_bytes=0)
+
+
+def test_literal_rows_fill_a_table(spark, database):
+    name = f"{database}.{unique_name('ids')}"
+    catalog.create_parquet_table(spark, name, spark.createDataFrame([], "id bigint").schema)
+    catalog.insert_rows(catalog.literal_rows(spark, [(i,) for i in range(5)], "id int"), name)
+    assert sorted(r.id for r in catalog.literal_rows(spark, [(0,), (1,)], "id bigint").collect()) \
+        == [0, 1]
+    assert sorted(r.id for r in spark.table(name).collect()) == [0, 1, 2, 3, 4]
+    assert dict(spark.table(name).dtypes)["id"] == "bigint"

@@ -95,7 +95,9 @@ def write_result(df: DataFrame, path: str, fmt: str = "csv", *, mode: str = "err
     ``'overwrite'`` replaces the folder's whole contents.  CSV keeps every
     character of text (no trimming), quotes with ``"`` and doubles inner
     quotes, writes timestamps to the microsecond, and writes a null as an
-    empty field and an empty string as ``""``.
+    empty field and an empty string as ``""``.  One limit of reading CSV
+    back with Spark: a carriage return inside a value comes back as a
+    newline; ORC, Parquet and JSON keep every character.
     """
     fmt = check_format(fmt)
     if mode not in MODES:

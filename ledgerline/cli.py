@@ -211,7 +211,11 @@ JOBS: dict[str, Job] = {
 
 
 def parse(argv: list[str]) -> JobArgs:
-    p = argparse.ArgumentParser(prog="ledgerline", description="Run an order analytics job.")
+    p = argparse.ArgumentParser(
+        prog="ledgerline", description="Run an order analytics job.",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+        epilog="jobs:\n" + "\n".join(f"  {name:26} {job.about}" for name, job in JOBS.items()),
+    )
     p.add_argument("job", help="job name: " + ", ".join(JOBS))
     p.add_argument("--target", required=True, help="destination folder")
     for name in INPUTS:

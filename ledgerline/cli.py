@@ -28,11 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import schemas
 from ledgerline.plans import audits, feed, orders, outputs, revenue, tables
-from ledgerline.session import build_session, input_bytes, scratch_dir, size_shuffles_for
+from ledgerline.session import build_session, input_bytes, path_exists, scratch_dir, size_shuffles_for
 from ledgerline.sources import files
 from ledgerline.sources.tables import table_path
 from ledgerline.sources.writers import (
-    FORMATS, OutputError, check_not_overlapping, data_files, write_result,
+    FORMATS, OutputError, check_not_overlapping, data_files, read_result, write_result,
 )
 
 INPUTS = ("orders", "items", "updates", "feed")
@@ -53,19 +53,22 @@ class JobArgs:
     feed: str | None = None
     format: str = "csv"
     layout: str = "parquet"
+    orders_layout: str | None = None
+    items_layout: str | None = None
+    files: int | None = None
     as_of: dt.date | None = None
     days_back: int = 1
-    month: str = "2013-07"
+    month: str | None = None
     database: str = tables.DATABASE
     show: int = 20
 
 
 def _orders(spark: SparkSession, a: JobArgs) -> DataFrame:
-    return files.load_by_layout(spark, a.orders, a.layout, schemas.ORDERS)
+    return files.load_by_layout(spark, a.orders, a.orders_layout or a.layout, schemas.ORDERS)
 
 
 def _items(spark: SparkSession, a: JobArgs) -> DataFrame:
-    return files.load_by_layout(spark, a.items, a.layout, schemas.ITEMS)
+    return files.load_by_layout(spark, a.items, a.items_layout or a.layout, schemas.ITEMS)
 
 
 def _updates(spark: SparkSession, a: JobArgs) -> DataFrame:
@@ -76,6 +79,9 @@ def _write(df: DataFrame, a: JobArgs, **kw) -> dict:
     inputs = [p for p in (a.orders, a.items, a.updates, a.feed) if p]
     kw.setdefault("mode", "overwrite")
     fmt = kw.pop("fmt", a.format)
+    if a.files:
+        kw["files"] = a.files
+        kw.pop("max_files", None)
     write_result(df, a.target, fmt, inputs=inputs, **kw)
     return {"target": a.target, "format": fmt, "files": len(data_files(df.sparkSession, a.target))}
 
@@ -127,8 +133,10 @@ def _monthly(spark, a):
 
 def _daily_product(spark, a):
     result = revenue.daily_product_revenue(_orders(spark, a), _items(spark, a))
-    result.show(a.show, truncate=False)
-    return _write(result, a, fmt="csv", sort_by=["order_date", "order_item_product_id"])
+    order = ["order_date", "order_item_product_id"]
+    outcome = _write(result, a, fmt="csv", sort_by=order)
+    read_result(spark, a.target, "csv", result.schema).orderBy(*order).show(a.show, truncate=False)
+    return outcome
 
 
 def _subtotals(spark, a):
@@ -223,9 +231,12 @@ def parse(argv: list[str]) -> JobArgs:
     p.add_argument("--format", default="csv", help="output format: " + ", ".join(FORMATS))
     p.add_argument("--layout", default="parquet",
                    help="input layout: " + ", ".join(files.LAYOUTS))
+    p.add_argument("--orders-layout", dest="orders_layout", help="layout of the orders, if another")
+    p.add_argument("--items-layout", dest="items_layout", help="layout of the order lines, if another")
+    p.add_argument("--files", type=int, help="number of output files, instead of the job's own")
     p.add_argument("--as-of", dest="as_of", help="yyyy-MM-dd, default today")
     p.add_argument("--days-back", dest="days_back", type=int, default=1)
-    p.add_argument("--month", default="2013-07", help="yyyy-MM")
+    p.add_argument("--month", help="yyyy-MM, for monthly_order_lines")
     p.add_argument("--database", default=tables.DATABASE)
     ns = p.parse_args(argv)
     try:
@@ -235,14 +246,8 @@ def parse(argv: list[str]) -> JobArgs:
     return JobArgs(job=ns.job, target=ns.target, orders=ns.orders, items=ns.items,
                    updates=ns.updates, feed=ns.feed, format=ns.format.lower(),
                    layout=ns.layout, as_of=as_of, days_back=ns.days_back, month=ns.month,
-                   database=ns.database)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system (a metadata call)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+                   database=ns.database, orders_layout=ns.orders_layout, items_layout=ns.items_layout,
+                   files=ns.files)
 
 
 def check_request(a: JobArgs) -> Job:
@@ -253,9 +258,14 @@ def check_request(a: JobArgs) -> Job:
         raise JobError(f"unknown job {a.job!r}; known jobs: {', '.join(JOBS)}")
     if a.format not in FORMATS:
         raise JobError(f"unknown format {a.format!r}; expected one of {FORMATS}")
-    if a.layout not in files.LAYOUTS:
-        raise JobError(f"unknown layout {a.layout!r}; expected one of {files.LAYOUTS}")
-    if not _MONTH.match(a.month):
+    for layout in (a.layout, a.orders_layout, a.items_layout):
+        if layout is not None and layout not in files.LAYOUTS:
+            raise JobError(f"unknown layout {layout!r}; expected one of {files.LAYOUTS}")
+    if a.files is not None and a.files < 1:
+        raise JobError("--files must be 1 or more")
+    if a.job == "monthly_order_lines" and a.month is None:
+        raise JobError("job monthly_order_lines needs --month")
+    if a.month is not None and not _MONTH.match(a.month):
         raise JobError(f"--month must be yyyy-MM: {a.month!r}")
     if a.days_back < 0:
         raise JobError("--days-back must not be negative")
@@ -274,7 +284,7 @@ def validate(spark: SparkSession, a: JobArgs) -> Job:
     job = check_request(a)
     for name in job.needs:
         path = getattr(a, name)
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             raise JobError(f"--{name} path does not exist: {path}")
     return job
 

@@ -189,9 +189,11 @@ def lenient_long(text: ColumnOrName) -> Column:
 
 # One CSV field: a double-quoted field (quotes doubled inside), or an unquoted
 # field that does not start with a quote and holds no comma.
-_FIELD = r'(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?)'
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*\z"
-_EACH_FIELD = rf"(?:^|,)({_FIELD})"
+# Possessive repeats never go back, so a long field or line needs no deep stack.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?:[^,"][^,]*+)?+)'
+_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+# For a line with a comma put in front, so that an empty first field counts too.
+_EACH_FIELD = rf",({_FIELD})"
 
 
 def drop_one_trailing_cr(line: ColumnOrName) -> Column:
@@ -212,7 +214,7 @@ def csv_fields(line: ColumnOrName) -> Column:
     commas directly; only lines with quotes go through the field pattern.
     """
     text = _col(line)
-    quoted = F.regexp_extract_all(text, F.lit(_EACH_FIELD), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_EACH_FIELD), 1)
     unquoted = F.transform(
         quoted,
         lambda f: F.when(

@@ -133,6 +133,14 @@ def quarantined_lines(judged: DataFrame) -> DataFrame:
     )
 
 
+def stray_lines(lines: DataFrame) -> DataFrame:
+    """Lines of files that belong to neither feed, for the quarantine."""
+    name = F.coalesce(F.col("file_name"), F.lit(""))
+    return lines.where(~name.startswith(ORDERS_FEED) & ~name.startswith(ITEMS_FEED)).select(
+        "file_name", "line_no", "line", F.lit("file belongs to no feed").alias("reason")
+    )
+
+
 def feed_orders_validation(lines: DataFrame) -> DataFrame:
     """Valid orders feed records as typed rows, repeated lines each kept."""
     return valid_rows(judge_orders_feed(lines), schemas.ORDER_COLUMNS)
@@ -186,10 +194,10 @@ def run_feed_items_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quarantine(lines: DataFrame) -> DataFrame:
-    """Every feed line of either feed that failed validation, with its reason."""
+    """Every feed line that failed validation or belongs to no feed, with its reason."""
     return quarantined_lines(judge_orders_feed(lines)).unionByName(
         quarantined_lines(judge_items_feed(lines))
-    )
+    ).unionByName(stray_lines(lines))
 
 
 def run_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ledgerline import schemas
 from ledgerline.operators.upsert import merged_rows
 from ledgerline.plans.status import LoadRun, apply_loads
-from ledgerline.session import scratch_dir, unique_name
+from ledgerline.session import path_exists, scratch_dir, unique_name
 from ledgerline.sources import catalog, tables
 
 DATABASE = "retail"
@@ -176,10 +176,9 @@ def rejected_changes(spark: SparkSession, name: str) -> DataFrame:
 
 def _rejected_of(spark: SparkSession, version: StatusVersion) -> DataFrame:
     path = f"{version.folder.rstrip('/')}/{REJECTED}"
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(schemas.STATUS_UPDATES).parquet(path)
-    except Exception:  # no load rejected up to this version
-        return spark.createDataFrame([], schemas.STATUS_UPDATES)
+    return spark.createDataFrame([], schemas.STATUS_UPDATES)  # no load rejected so far
 
 
 def create_status_table(spark: SparkSession, name: str, orders: DataFrame) -> None:

@@ -54,6 +54,13 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/ledgerline/{purpose}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (a metadata call)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier such as ``orders_5f3a...``."""
     return f"{prefix}_{uuid.uuid4().hex[:16]}"
@@ -106,6 +113,9 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 
 # Target bytes of one shuffle partition after adaptive coalescing.
 ADVISORY_PARTITION_BYTES = 128 * 1024 * 1024
+# Beyond so many partitions the bookkeeping of map and reduce pairs costs more
+# than larger partitions do.
+MOST_PARTITIONS = 20_000
 
 
 def input_bytes(spark: SparkSession, paths) -> int:
@@ -124,13 +134,15 @@ def size_shuffles_for(spark: SparkSession, total_input_bytes: int) -> int:
 
     One partition per advisory size of input, never fewer than twice the
     cores; adaptive execution then merges partitions that come out small, so
-    a generous start costs little while a too-small one spills.  Returns the
-    count set.
+    a generous start costs little while a too-small one spills.  Very large
+    inputs get larger partitions, not more than ``MOST_PARTITIONS``.  Returns
+    the count set.
     """
     cores = spark.sparkContext.defaultParallelism
-    wanted = max(2 * cores, -(-total_input_bytes // ADVISORY_PARTITION_BYTES))
+    size = max(ADVISORY_PARTITION_BYTES, -(-total_input_bytes // MOST_PARTITIONS))
+    wanted = max(2 * cores, -(-total_input_bytes // size))
     spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(ADVISORY_PARTITION_BYTES))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(size))
     return wanted
 
 

@@ -105,11 +105,14 @@ def load_by_layout(spark: SparkSession, path: str, layout: str,
     CSV read by position; ``orc`` and ``parquet``: self-describing files.
     Every layout returns ``schema``'s names and types.
     """
-    if layout == "csv_header":
-        raw = spark.read.options(header="true", escape='"', inferSchema="false").csv(path)
-    elif layout == "csv":
-        names = [f"_c{i}" for i in range(len(schema.fields))]
-        raw = spark.read.options(escape='"').schema(schemas.text_schema(names)).csv(path)
+    if layout in ("csv", "csv_header"):
+        # An empty field is null and "" an empty text.  Only text can hold line
+        # breaks; tables of numbers stay splittable.
+        has_text = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+        reader = spark.read.options(escape='"', nullValue=CSV_NULL_MARK, multiLine=str(has_text).lower())
+        if layout == "csv":
+            reader = reader.schema(schemas.text_schema([f"_c{i}" for i in range(len(schema.fields))]))
+        raw = reader.option("header", str(layout == "csv_header").lower()).csv(path)
     elif layout == "orc":
         raw = spark.read.orc(path)
     elif layout == "parquet":

@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerline.session import path_exists
+
 EPOCH = "epoch"
 SNAPSHOT_EVERY = 100
 
@@ -70,13 +72,12 @@ def _result_as_of(spark: SparkSession, path: str, keys: Sequence[str], schema: T
     parts = []
     if snaps:
         parts.append(spark.read.schema(schema).parquet(f"{_snapshots(path)}/upto={base}"))
-    try:
-        changes = spark.read.parquet(_changes(path)).where(F.col(EPOCH) > base)
+    if path_exists(spark, _changes(path)):  # else no batch has written deltas yet
+        stored_as = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
+        changes = spark.read.schema(stored_as).parquet(_changes(path)).where(F.col(EPOCH) > base)
         if upto is not None:
             changes = changes.where(F.col(EPOCH) <= upto)
         parts.append(changes.select(*schema.fieldNames()))
-    except Exception:  # no batch has written deltas yet
-        pass
     if not parts:
         return spark.createDataFrame([], schema)
     stored = parts[0]

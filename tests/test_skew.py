@@ -70,8 +70,10 @@ def test_inner_join_splits_the_hot_order(spark, skewed):
         assert bag(df) == expected
 
 
-def test_left_join_and_orphans_split_the_hot_order(spark, skewed):
+def test_left_join_and_orphans_split_the_hot_order(spark, skewed, tmp_path):
     o, i = skewed
+    i.write.parquet(str(tmp_path / "lines"))  # several files, as a large table would have
+    i = spark.read.parquet(str(tmp_path / "lines"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         expected_left = bag(joins.join_left(o, i))
         expected_orphans = bag(audits.orphan_items(o, i))
@@ -79,7 +81,9 @@ def test_left_join_and_orphans_split_the_hot_order(spark, skewed):
         left = joins.join_left(o, i)
         assert "skew=true" in final_plan(left)
         assert bag(left) == expected_left
-        assert bag(audits.orphan_items(o, i)) == expected_orphans
+        orphans = audits.orphan_items(o, i)
+        assert "skew=true" in final_plan(orphans)
+        assert bag(orphans) == expected_orphans
 
 
 def test_per_order_totals_absorb_the_hot_order(spark, skewed):

@@ -132,7 +132,7 @@ def with_next(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300)).alias("at"))
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.approxQuantile("at", [i / ranges for i in range(1, ranges)], 0.2 / ranges)
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     rows = Bucketizer(splits=splits, inputCol="at", outputCol="range").transform(rows).withColumn("range", F.col("range").cast("int"))
     begins = sorted((r.range, r.at) for r in rows.groupBy("range").agg(F.min("at").alias("at")).collect())
     before = spark.createDataFrame(

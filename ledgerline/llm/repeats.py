@@ -208,12 +208,29 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 one, two = span_hashes(hashes, at, at + window), span_hashes(mix(hashes + np.uint64(1)), at, at + window)
                 yield pa.RecordBatch.from_arrays([
                     block.column("doc_id").take(pa.array(text)), block.column("key").take(pa.array(text)),
-                    pa.array((at - bounds[text]).astype(np.int32)), pa.array(one.view(np.int64)), pa.array(two.view(np.int64))],
-                    names=["doc_id", "key", "first", "one", "two"])
-
-    windows = docs.mapInArrow(single, "doc_id long, key long, first int, one long, two long")
-    twice = materialize(windows.groupBy("one", "two").count().where("count > 1").select("one", "two"))
-    return cold.unionByName(windows.join(twice, ["one", "two"]).select(
+                    pa.array((at - bounds[text]).astype(np.int32)), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
+                    pa.array(text)], names=["doc_id", "key", "first", "one", "two", "text"])
+
+    windows = docs.mapInArrow(single, "doc_id long, key long, first int, one long, two long, text long")
+    twice = materialize(windows.groupBy("one", "two").count().where("count > 1"))
+    listed = {(r.one, r.two) for r in twice.orderBy(F.desc("count"), "one", "two").limit(HOT_LISTED).collect()}
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in single(batches):
+            one, two = batch.column("one").to_pylist(), batch.column("two").to_pylist()
+            batch = batch.filter(pa.array([pair in listed for pair in zip(one, two, strict=True)], pa.bool_()))
+            place = batch.select(["doc_id", "key"])
+            start = batch.column("first").to_numpy()
+            owner = np.cumsum(np.diff(batch.column("text").to_numpy(), prepend=-1) != 0)
+            row, first, end = _passages(owner, start, window)
+            at = np.searchsorted(owner, row) if len(row) else row
+            yield pa.RecordBatch.from_arrays([*place.take(pa.array(at)).columns, pa.array(first), pa.array(end.astype(np.int32))],
+                                             names=["doc_id", "key", "first", "end"])
+
+    found = cold.unionByName(docs.mapInArrow(mark, _PASSAGES))
+    if len(listed) < HOT_LISTED:
+        return found
+    return found.unionByName(windows.join(twice, ["one", "two"]).select(
         "doc_id", "key", "first", (F.col("first") + window).alias("end")))
 
 

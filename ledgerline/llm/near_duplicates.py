@@ -150,13 +150,12 @@ def _band_members(signed: DataFrame) -> DataFrame:
 
 def across_components(signed: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs of different components that share a band."""
-    named = signed.join(found, "id", "left").select("id", "bands", F.coalesce("component", "id").alias("component"))
-    members = named.select("id", "component", "bands", F.explode("bands").alias("band"))
+    members = signed.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("band"))
     mixed = members.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n")).where(
         "least != most").select("band", "n")
     members = materialize(members.join(mixed, "band"))
     few = members.where(F.col("n") <= FULL_BAND).select("id", "component", "band", F.lit(0).cast("long").alias("other"))
-    many = members.where(F.col("n") > FULL_BAND).select("id", "component", "band", F.explode(F.array_remove("bands", F.col("band"))).alias("other"))
+    many = members.where(F.col("n") > FULL_BAND).join(signed.select("id", "bands"), "id").select("id", "component", "band", F.explode(F.array_remove("bands", F.col("band"))).alias("other"))
     few = few.unionByName(many)
     other = few.toDF("b", "to", "band", "other")
     return few.join(other, ["band", "other"]).where("component < to").select(F.col("id").alias("a"), "b").distinct()

@@ -30,13 +30,14 @@ from ledgerline.session import materialize
 WINDOW = 35
 #: Words of the runs whose hashes are minimisers.
 RUN = 6
-#: Strings in a bucket beyond which its windows are counted one by one.
-HOT_STRINGS = 2_000
 #: Hot minimisers told to every task, the most frequent ones; 8 bytes each.
 HOT_LISTED = 1_000_000
 _TABLE_BITS = 26
 #: Words that a bucket task sorts at once, in whole buckets.
 _SORTED_WORDS = 1 << 20
+#: Strings in a bucket beyond which its windows are counted one by one: more, at
+#: about 50 words each, than one sort holds.
+HOT_STRINGS = _SORTED_WORDS // 50
 
 
 def minimisers(runs: np.ndarray, want: int) -> np.ndarray:

@@ -173,7 +173,7 @@ def compared_with_edits(docs: DataFrame) -> DataFrame:
                     continue  # more documents with the following document's id
                 texts.append(text)
                 held += len(text)
-                if lap or held > BLOCK_BYTES // 4 and len(texts) > 1:
+                if lap or held > BLOCK_BYTES and len(texts) > 1:
                     yield compare(ids, texts)
                     texts, ids, held = ([], [], 0) if lap else ([text], [], len(text))
                 if not lap:

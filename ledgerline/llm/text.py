@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer document makes a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 #: The bytes that separate words: space, tab, newline, vertical tab, form feed, return.
 IS_SPACE = np.zeros(256, bool)

@@ -9,9 +9,10 @@ Signatures rule out most wrong candidates, and full sets decide.  Links then
 merge into components by large-star and small-star steps.
 
 Two documents may link though neither links to the smallest id of their bands.
-So bands that still hold several components are searched again, pair by pair
-across components; very full ones are first split by their members' other
-bands, which similar documents share too.
+So bands that still hold several components are searched again: pair by pair
+across components, or, where a band is very full, against one more member drawn
+at random for each band.  A chain of links in which no two neighbours ever meet
+in a band of up to 64 members or with a drawn one can stay in two components.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ _SHIFTS = np.random.default_rng(12).integers(0, 1 << 32, _HASHES, dtype=np.uint3
 
 #: Signatures may fall short of the threshold by this much (five standard deviations).
 MARGIN = 0.14
-#: Members of a band that are compared pair by pair; fuller bands are split.
+#: Members of a band that are compared pair by pair; in fuller bands with drawn members only.
 FULL_BAND = 64
 
 
@@ -154,11 +155,12 @@ def across_components(signed: DataFrame, found: DataFrame) -> DataFrame:
     mixed = members.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n")).where(
         "least != most").select("band", "n")
     members = materialize(members.join(mixed, "band"))
-    few = members.where(F.col("n") <= FULL_BAND).select("id", "component", "band", F.lit(0).cast("long").alias("other"))
-    many = members.where(F.col("n") > FULL_BAND).join(signed.select("id", "bands"), "id").select("id", "component", "band", F.explode(F.array_remove("bands", F.col("band"))).alias("other"))
-    few = few.unionByName(many)
-    other = few.toDF("b", "to", "band", "other")
-    return few.join(other, ["band", "other"]).where("component < to").select(F.col("id").alias("a"), "b").distinct()
+    few = members.where(F.col("n") <= FULL_BAND).select("id", "component", "band")
+    pairs = few.join(few.toDF("b", "to", "band"), "band").where("component < to").select(F.col("id").alias("a"), "b")
+    many = members.where(F.col("n") > FULL_BAND)
+    drawn = materialize(many.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band"), "id", "component")).alias("one")).select(
+        "band", F.col("one.id").alias("b"), F.col("one.component").alias("to")))
+    return pairs.unionByName(many.join(drawn, "band").where("component != to").select(F.col("id").alias("a"), "b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:

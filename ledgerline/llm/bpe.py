@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,13 +141,14 @@ def _take_ids(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[
             if table is None:
                 ids, lengths = [np.concatenate([np.zeros(0, np.uint32), *ids])], [np.concatenate([np.zeros(0, np.int64), *lengths])]
                 table = np.cumsum(lengths[0]) - lengths[0]
-            data, offsets = flat(rows.column("coded"))
-            words = data.view(np.int32)
-            sizes = lengths[0][words]
-            tokens = ids[0][gathered(table[words], sizes)]
-            ends = np.append(0, np.cumsum(sizes))[offsets // 4]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("row"), _binaries(tokens, ends), pa.array(np.diff(ends))], schema=schema)
+            for block in in_blocks(rows, "coded"):
+                data, offsets = flat(block.column("coded"))
+                words = data.view(np.int32)
+                sizes = lengths[0][words]
+                tokens = ids[0][gathered(table[words], sizes)]
+                ends = np.append(0, np.cumsum(sizes))[offsets // 4]
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("row"), _binaries(tokens, ends), pa.array(np.diff(ends))], schema=schema)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -239,17 +241,26 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     A null id list gives null; ids outside the vocabulary are an error.
     """
-    pieces = {rank: piece for piece, rank in ranks.items()}
+    by_rank = {rank: piece for piece, rank in ranks.items()}
+    pieces = [by_rank.get(rank, b"") for rank in range(max(by_rank, default=-1) + 1)]
+    letters = np.frombuffer(b"".join(pieces), np.uint8)
+    lengths = np.array([len(piece) for piece in pieces], np.int64)
+    starts = np.cumsum(lengths) - lengths
     rows = tokens.select([c for c in tokens.columns if c != "decoded"])
     schema = T.StructType([*rows.schema.fields, T.StructField("decoded", T.BinaryType())])
 
     def joined(batches: Iterable[pa.RecordBatch], out: pa.Schema) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                None if ids is None else b"".join(map(pieces.__getitem__, np.frombuffer(ids, np.uint32).tolist()))
-                for ids in batch.column("token_ids").to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], schema=out)
+            for block in in_blocks(batch, "token_ids"):
+                data, offsets = flat(block.column("token_ids"))
+                ids = data.view(np.uint32)
+                sizes = lengths[ids]
+                if not sizes.all():
+                    raise ValueError("a token id is not in the vocabulary")
+                ends = np.append(0, np.cumsum(sizes))[offsets // 4]
+                found = _binaries(letters[gathered(starts[ids], sizes)], ends)
+                found = pc.if_else(block.column("token_ids").is_valid(), found, pa.scalar(None, pa.binary()))
+                yield pa.RecordBatch.from_arrays([*block.columns, found], schema=out)
 
     return _in_arrow(rows, joined, schema)
 

@@ -3,16 +3,17 @@
 Documents link if their sets of word shingles are similar enough.  Equal sets
 link at once.  For the others, the smallest values of many universal hash
 functions form a signature; documents that agree in one of its bands are
-candidates.  Within a band each document is compared with the smallest id only,
-so a large group of copies costs one comparison each, not one for each pair.
-Signatures rule out most wrong candidates, and full sets decide.  Links then
-merge into components by large-star and small-star steps.
-
-Two documents may link though neither links to the smallest id of their bands.
-So bands that still hold several components are searched again: pair by pair
-across components, or, where a band is very full, against one more member drawn
-at random for each band.  A chain of links in which no two neighbours ever meet
-in a band of up to 64 members or with a drawn one can stay in two components.
+candidates.  Within a band each document is compared with one member only, its
+hub, so a large group of copies costs one comparison each, not one for each
+pair.  The hub is the member that shares bands with the most others, which in a
+group of edited copies is the text closest to their original.  Signatures rule
+out most wrong candidates, and full sets decide.  Links then merge into
+components by large-star and small-star steps.
+
+Two documents may link though neither links to a hub.  So bands that still hold
+several components are searched again, pair by pair across components.  Bands
+with many members are cut into cells of bounded size for that, and only the
+links found leave a cell.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ _SHIFTS = np.random.default_rng(12).integers(0, 1 << 32, _HASHES, dtype=np.uint3
 
 #: Signatures may fall short of the threshold by this much (five standard deviations).
 MARGIN = 0.14
-#: Members of a band that are compared pair by pair; in fuller bands with drawn members only.
-FULL_BAND = 64
+#: Members of a band beyond which it is compared in cells, and members of one side of a cell, about.
+FULL_BAND, CELL = 12, 1_024
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.ndarray]:
@@ -64,6 +65,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def digest(shingles: np.ndarray) -> bytes:
+    """16 bytes that equal sets share."""
+    return int(shingles.sum()).to_bytes(8, "big") + int(mix(shingles).sum()).to_bytes(8, "big")
+
+
 def signatures(docs: DataFrame, length: int) -> DataFrame:
     """``id``, ``n_shingles``, a digest of the set, band keys and a byte of each hash value."""
 
@@ -74,10 +80,9 @@ def signatures(docs: DataFrame, length: int) -> DataFrame:
                 sets = shingle_sets(*flat(block.column("text")), length)
                 least = np.stack([signature(x) for x in sets])
                 keys = mix(run_hashes(least.astype(np.uint64).ravel(), BAND_VALUES)[::BAND_VALUES].reshape(-1, BANDS) + band)
-                both = [(int(x.sum()), int(mix(x).sum())) for x in sets]
                 yield pa.RecordBatch.from_pydict({
                     "id": block.column("id"), "n_shingles": pa.array(map(len, sets), pa.int64()),
-                    "digest": [a.to_bytes(8, "big") + b.to_bytes(8, "big") for a, b in both],
+                    "digest": [digest(x) for x in sets],
                     "bands": pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel().view(np.int64)),
                     "signature": [x.tobytes() for x in (least & np.uint32(255)).astype(np.uint8)]})
 
@@ -149,18 +154,72 @@ def _band_members(signed: DataFrame) -> DataFrame:
     return signed.select("id", F.explode("bands").alias("band"))
 
 
-def across_components(signed: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of different components that share a band."""
-    members = signed.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("band"))
-    mixed = members.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n")).where(
-        "least != most").select("band", "n")
-    members = materialize(members.join(mixed, "band"))
+def hub_pairs(crowded: DataFrame) -> DataFrame:
+    """Every member of a band beside the band's hub; ``crowded`` has ``id``, ``band`` and its members ``n``."""
+    weights = crowded.groupBy("id").agg(F.sum("n").alias("weight"))
+    hubs = crowded.join(weights, "id").groupBy("band").agg(F.max(F.struct("weight", (-F.col("id")).alias("less"))).alias("hub"))
+    pairs = crowded.join(hubs.select("band", (-F.col("hub.less")).alias("hub")), "band").where("id != hub")
+    return pairs.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
+
+
+def across_components(crowded: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of different components that share a band, and the members of the bands too full for pairs."""
+    members = crowded.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = members.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    members = materialize(members.join(mixed.select("band"), "band"))
     few = members.where(F.col("n") <= FULL_BAND).select("id", "component", "band")
-    pairs = few.join(few.toDF("b", "to", "band"), "band").where("component < to").select(F.col("id").alias("a"), "b")
-    many = members.where(F.col("n") > FULL_BAND)
-    drawn = materialize(many.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band"), "id", "component")).alias("one")).select(
-        "band", F.col("one.id").alias("b"), F.col("one.component").alias("to")))
-    return pairs.unionByName(many.join(drawn, "band").where("component != to").select(F.col("id").alias("a"), "b")).distinct()
+    pairs = few.join(few.toDF("b", "to", "band"), "band").where("component < to").select(F.col("id").alias("a"), "b").distinct()
+    return pairs, members.where(F.col("n") > FULL_BAND)
+
+
+def linked_in_cells(full: DataFrame, signed: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between different components within very full bands.
+
+    Each band's members are dealt into parts; a cell compares two parts.  Pairs
+    that met in an earlier band are left to that one, and components that a cell
+    has linked count as one from then on.
+    """
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in in_blocks(batch, "text"):
+                own = shingle_sets(*flat(block.column("text")), length)
+                yield pa.RecordBatch.from_pydict({"id": block.column("id"), "digest": [digest(x) for x in own],
+                                                  "shingles": [x.tobytes() for x in own]})
+
+    wanted = full.select("id").distinct()
+    texts = docs.select("id", "text").join(wanted, "id", "left_semi").mapInArrow(sets, "id long, digest binary, shingles binary")
+    whole = signed.select("id", "digest", "bands", "signature").join(texts.dropDuplicates(["id", "digest"]), ["id", "digest"])
+    parts = F.ceil(F.col("n") / CELL).cast("int")
+    dealt = full.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    cells = dealt.select("id", "component", "band", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    cells = cells.join(whole, "id").where(F.array_contains("bands", F.col("band")))
+
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        column = {name: rows.column(name).combine_chunks() for name in rows.column_names}
+        ids, part, component = (column[c].to_numpy(zero_copy_only=False).copy() for c in ("id", "part", "component"))
+        signs = flat(column["signature"])[0].reshape(-1, _HASHES)
+        bands = column["bands"].flatten().to_numpy().reshape(-1, BANDS)
+        earlier = bands[:, : int(np.argmax(bands[0] == key[0].as_py()))]
+        data, offsets = flat(column["shingles"])
+        own, size = np.split(data.view(np.uint64), offsets[1:-1] // 8), np.diff(offsets) // 8
+        one_part = key[1].as_py() == key[2].as_py()
+        links = []
+        for x in range(len(ids) - 1):
+            y = x + 1 + np.flatnonzero((component[x + 1 :] != component[x]) & (one_part | (part[x + 1 :] != part[x])))
+            y = y[100 * np.minimum(size[y], size[x]) >= percent * np.maximum(size[y], size[x])]
+            y = y[(signs[y] == signs[x]).mean(1) >= percent / 100 - MARGIN]
+            y = y[~(earlier[y] == earlier[x]).any(1)]
+            for other in y.tolist():
+                if component[other] != component[x]:
+                    shared = len(np.intersect1d(own[x], own[other], True))
+                    if 100 * shared >= percent * (size[x] + size[other] - shared):
+                        links.append((ids[x], ids[other]))
+                        component[component == component[other]] = component[x]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return cells.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -184,12 +243,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     one = materialize(one)
 
     members = _band_members(one)
-    least = materialize(members.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").select("band", "least"))
-    pairs = members.join(least, "band").where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
+    crowded = materialize(members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
     named = docs.where("id is not null")
-    links = materialize(confirmed(pairs, one, named, length, percent))
+    links = materialize(confirmed(hub_pairs(crowded), one, named, length, percent))
     found = components(links)
-    more = materialize(confirmed(across_components(one, found), one, named, length, percent))
+    pairs, full = across_components(crowded, found)
+    more = materialize(confirmed(pairs, one, named, length, percent).unionByName(linked_in_cells(full, one, named, length, percent)))
     copies = same.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     found = components(links.unionByName(more).unionByName(copies))
 

@@ -98,6 +98,29 @@ def test_near_duplicates_equal_brute_force(docs, none, rows):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_links_inside_very_full_bands_are_kept(spark, monkeypatch):
+    """Made-up edits of one text: chains and strays that link to no hub, compared in several cells."""
+    monkeypatch.setattr(near_duplicates, "FULL_BAND", 3)
+    monkeypatch.setattr(near_duplicates, "CELL", 8)
+    rng = random.Random(5)
+    texts = [prose(rng, 150).split()]
+    for _ in range(89):
+        words = list(rng.choice(texts))
+        for at in rng.sample(range(150), rng.randrange(2, 7)):
+            words[at] = f"new{rng.random()}"
+        texts.append(words)
+    sets = [{tuple(x[k : k + 4]) for k in range(147)} for x in texts]
+    top = list(range(90))
+    for _ in range(90):
+        for a in range(90):
+            for b in range(a):
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    top[a] = top[b] = min(top[a], top[b])
+    assert 1 < len(set(top)) < 90
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 4).collect()} == dict(enumerate(top))
+
+
 @pytest.mark.parametrize("hot", [1, 2000])
 def test_repeats_equal_brute_force(docs, none, rows, monkeypatch, hot):
     monkeypatch.setattr(repeats, "HOT_STRINGS", hot)

@@ -28,9 +28,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave one document of each group of near duplicates, that of the smallest id."""
-    others = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Leave one document of each group of near duplicates, that of the smallest id.
+
+    Rows are compared by numbers of their own, since several may share an id or
+    have none; of equal ids the first row stays, and one without an id only if
+    no other has one.  The numbers are written down, as a second reading could
+    deal them differently.
+    """
+    folder = scratch_dir(spark, "numbered")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = near_duplicates.near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"))
+    ids = numbered.select("row", F.col("doc.doc_id").alias("id"))
+    member = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    first = groups.join(ids, F.col("doc_id") == F.col("row")).groupBy("component_id").agg(F.min(member).alias("first"))
+    return numbered.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

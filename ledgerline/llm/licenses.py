@@ -1,12 +1,10 @@
 """License notices in documents, by phrase and by similarity to known notices.
 
 Phrases are looked up word by word.  Notices that are worded a little
-differently are found by an exact set-similarity join of all lines with the
-known notices: a line matches if it holds at least ``threshold`` of a notice's
-distinct words.  Words are put in order of how many lines hold them, rarest
-first, so that a match must share one of the first few words of both; the
-number of words and the places of the shared word rule out most of the rest
-before the sets are compared.
+differently are found by an exact set-similarity join of the texts with the known
+notices: a run of words matches if it holds at least ``threshold`` of a notice's
+distinct words and is hardly longer than the notice.  Line breaks don't matter, as most notices are wrapped.  Every match
+holds one of a few words of its notice, the rarest ones, so only the surroundings of these words are compared.
 
 Everything is built from Spark's own functions.
 """
@@ -67,41 +65,44 @@ def phrase_places(words: Column, joined: Column, phrase: str) -> Column:
     return F.when(joined.contains(f" {phrase} "), places).otherwise(F.array().cast("array<int>"))
 
 
-def notice_matches(lines: DataFrame, notices: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
-    """The lines that hold at least ``threshold`` of a notice's words, with ``label`` and ``share``.
+def notice_matches(texts: DataFrame, notices: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
+    """The places in texts that hold a notice, with its ``label`` and the ``share`` of its words there.
 
-    ``lines`` has a column ``line``; its other columns stay.  The driver gets a
-    count for each word of the notices.
+    ``texts`` has a column ``words``; its other columns stay.  A notice of n words
+    must stand within n / ``threshold`` words, rounded up.  A place may be
+    returned several times.  The driver gets a count for each word of the notices.
     """
-    spark = lines.sparkSession
-    sets = [(sorted(set(text.split(" "))), label) for text, label in notices]
-    vocabulary = sorted({word for words, _ in sets for word in words})
-    known = lines.withColumn("known", F.array_intersect(words_of(F.col("line")), F.lit(vocabulary)))
-    counts = dict(map(tuple, known.select(F.explode("known").alias("word")).groupBy("word").count().collect()))
-    order = {word: i for i, word in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
+    spark = texts.sparkSession
+    vocabulary = sorted({word for text, _ in notices for word in text.split(" ")})
+    known = texts.select(F.explode(F.array_intersect("words", F.lit(vocabulary))).alias("word"))
+    counts = dict(map(tuple, known.groupBy("word").count().collect()))
 
     index = []
-    for number, (words, label) in enumerate(sets):
-        ranks = sorted(order[w] for w in words)
-        least = math.ceil(threshold * len(ranks) - 1e-9)
-        index += [(rank, i, number, label, ranks, least) for i, rank in enumerate(ranks[: len(ranks) - least + 1])]
-    index = spark.createDataFrame(index, "word int, place int, notice int, label string, ranks array<int>, least int")
-    fewest = min(math.ceil(threshold * len(words) - 1e-9) for words, _ in sets)
-
-    ranked = F.array_sort(F.transform("known", lambda w: F.element_at(
-        F.create_map(*[F.lit(x) for pair in order.items() for x in pair]), w)))
-    blocks = known.where(F.size("known") >= fewest).withColumn("own", ranked).drop("known")
-    starts = blocks.select("*", F.posexplode(F.slice("own", F.lit(1), F.size("own") - fewest + 1)).alias("at", "word"))
-    size = F.size("own")
-    near = (
-        starts.join(F.broadcast(index), "word")
-        .where(size >= F.col("least"))
-        .where(1 + F.least(F.size("ranks") - F.col("place") - 1, size - F.col("at") - 1) >= F.col("least"))
-        .withColumn("shared", F.size(F.array_intersect("own", "ranks")))
-        .where("shared >= least")
-    )
-    return near.withColumn("share", F.col("shared") / F.size("ranks")).drop(
-        "own", "at", "word", "place", "notice", "ranks", "least", "shared")
+    for text, label in notices:
+        own = sorted(set(text.split(" ")), key=lambda w: (counts.get(w, 0), w))
+        least = math.ceil(threshold * len(own) - 1e-9)
+        span = math.ceil(len(text.split(" ")) / threshold - 1e-9)
+        index += [(word, label, own, least, span) for word in own[: len(own) - least + 1]]
+    rare, longest = sorted({x[0] for x in index}), max(x[-1] for x in index)
+    index = spark.createDataFrame(index, "word string, label string, own array<string>, least int, span int")
+
+    # The words up to the longest span before and after each rare word; ``at`` is its number among them.
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).isin(rare))
+    around = F.transform(places, lambda i: F.struct(
+        F.get("words", i).alias("word"), F.least(i, F.lit(longest - 1)).alias("at"),
+        F.slice("words", F.greatest(i - longest + 2, F.lit(1)), F.lit(2 * longest - 1)).alias("around")))
+    near = texts.where(F.arrays_overlap("words", F.lit(rare))).withColumn("place", F.explode(around)).drop("words")
+    near = near.select("*", "place.*").drop("place").join(F.broadcast(index), "word").where(
+        F.size(F.array_intersect("around", "own")) >= F.col("least"))
+
+    def shared(start: Column) -> Column:
+        run = F.slice("around", start + 1, F.col("span"))
+        return F.size(F.array_intersect("own", run))
+
+    starts = F.sequence(F.greatest(F.col("at") - F.col("span") + 1, F.lit(0)), "at")
+    near = near.withColumn("shared", F.array_max(F.transform(starts, shared))).where("shared >= least")
+    return near.withColumn("share", F.col("shared") / F.size("own")).drop(
+        "word", "at", "around", "own", "least", "span", "shared")
 
 
 def scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Sequence[tuple[str, str]] = tuple(NOTICES),
@@ -112,17 +113,16 @@ def scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Sequenc
     ``first_word`` and ``last_word`` (their smallest and largest start, else
     null), ``base_labels``, ``labels`` (those of similar notices too; both
     sorted and joined by commas) and ``score``: 1 with a phrase, else the
-    largest share of a notice that one line holds, else 0.  A null text has no
+    largest share of a notice that stands together, else 0.  A null text has no
     words; every row of ``docs`` gives one row, equal rows equal ones.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     key = F.xxhash64("doc_id", "text").alias("key")
-    lines = docs.select("doc_id", key, F.explode(F.split("text", "\n")).alias("line"))
-    similar = notice_matches(lines, notices, threshold).groupBy("doc_id", "key").agg(
+    words = docs.select("doc_id", key, words_of(F.col("text")).alias("words"))
+    similar = notice_matches(words, notices, threshold).groupBy("doc_id", "key").agg(
         F.collect_set("label").alias("similar"), F.max("share").alias("share")
     ).withColumnRenamed("doc_id", "same_id")
 
-    words = docs.select("doc_id", key, words_of(F.col("text")).alias("words"))
     joined = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     places = words.select("doc_id", "key", F.size("words").cast("long").alias("n_words"), *[
         phrase_places(F.col("words"), joined, phrase).alias(f"places_{i}") for i, phrase in enumerate(phrases)])

@@ -160,6 +160,20 @@ def test_licenses_by_phrase_and_by_similar_notice(spark, docs, none, rows):
     assert licenses.scan(docs).count() == len(rows) and licenses.scan(none).count() == 0
 
 
+def test_wrapped_notices_are_found_and_scattered_words_are_not(spark):
+    """Made-up source files and sentences."""
+    rng = random.Random(9)
+    bsd = """/* Redistribution and use in source and binary forms, with or
+ * without modification, are permitted provided that */"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published"""
+    made = [(bsd, "bsd"), (f"{prose(rng, 500)}\n{gpl}\n{prose(rng, 70)}", "gpl"), (f"{gpl}\n{bsd}", "bsd,gpl"), ("All rights\nreserved.", "all-rights-reserved"),
+            ("Released under MIT license", "mit"),
+            (f"all {prose(rng, 9)} rights {prose(rng, 9)} reserved", ""), (f"released under the {prose(rng, 30)} mit license", "")]
+    got = licenses.scan(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(made)], "doc_id long, text string"))
+    assert [r.labels for r in got.orderBy("doc_id").collect()] == [labels for _, labels in made]
+
+
 def test_fingerprints_find_shared_passages(docs, none, rows):
     rng = random.Random(8)
     shared, a, b = prose(rng, 300), prose(rng, 100), prose(rng, 107)

@@ -3,8 +3,10 @@
 Phrases are looked up word by word.  Notices that are worded a little
 differently are found by an exact set-similarity join of the texts with the known
 notices: a run of words matches if it holds at least ``threshold`` of a notice's
-distinct words and is hardly longer than the notice.  Line breaks don't matter, as most notices are wrapped.  Every match
-holds one of a few words of its notice, the rarest ones, so only the surroundings of these words are compared.
+distinct words, among them those that name the license, and is hardly longer than
+the notice.  Line breaks don't matter, as most notices are wrapped.  Every match
+holds one of a few words of its notice, the rarest ones or a naming one, so only
+the surroundings of these words are compared.
 
 Everything is built from Spark's own functions.
 """
@@ -28,16 +30,16 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Common notices and the license each stands for.
+#: Common notices, the license each stands for, and the words that tell it from others.
 NOTICES = [
-    ("released under the mit license", "mit"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
-    ("licensed under the apache license version 2 0", "apache-2"),
-    ("licensed under cc by nc 4 0", "cc-by-nc"),
-    ("this work is licensed under the gnu general public license version 3", "gpl-3"),
-    ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gpl"),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
-    ("all rights reserved", "all-rights-reserved"),
+    ("released under the mit license", "mit", "mit"),
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit", ""),
+    ("licensed under the apache license version 2 0", "apache-2", "apache 2"),
+    ("licensed under cc by nc 4 0", "cc-by-nc", "cc nc"),
+    ("this work is licensed under the gnu general public license version 3", "gpl-3", "gnu 3"),
+    ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gpl", "gnu"),
+    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd", ""),
+    ("all rights reserved", "all-rights-reserved", ""),
 ]
 
 
@@ -65,7 +67,7 @@ def phrase_places(words: Column, joined: Column, phrase: str) -> Column:
     return F.when(joined.contains(f" {phrase} "), places).otherwise(F.array().cast("array<int>"))
 
 
-def notice_matches(texts: DataFrame, notices: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
+def notice_matches(texts: DataFrame, notices: Sequence[tuple[str, str, str]], threshold: float) -> DataFrame:
     """The places in texts that hold a notice, with its ``label`` and the ``share`` of its words there.
 
     ``texts`` has a column ``words``; its other columns stay.  A notice of n words
@@ -73,18 +75,19 @@ def notice_matches(texts: DataFrame, notices: Sequence[tuple[str, str]], thresho
     returned several times.  The driver gets a count for each word of the notices.
     """
     spark = texts.sparkSession
-    vocabulary = sorted({word for text, _ in notices for word in text.split(" ")})
+    vocabulary = sorted({word for text, _, _ in notices for word in text.split(" ")})
     known = texts.select(F.explode(F.array_intersect("words", F.lit(vocabulary))).alias("word"))
     counts = dict(map(tuple, known.groupBy("word").count().collect()))
 
     index = []
-    for text, label in notices:
+    for text, label, names in notices:
         own = sorted(set(text.split(" ")), key=lambda w: (counts.get(w, 0), w))
         least = math.ceil(threshold * len(own) - 1e-9)
         span = math.ceil(len(text.split(" ")) / threshold - 1e-9)
-        index += [(word, label, own, least, span) for word in own[: len(own) - least + 1]]
+        needed = [w for w in own if w in names.split(" ")]
+        index += [(word, label, own, needed, least, span) for word in needed[:1] or own[: len(own) - least + 1]]
     rare, longest = sorted({x[0] for x in index}), max(x[-1] for x in index)
-    index = spark.createDataFrame(index, "word string, label string, own array<string>, least int, span int")
+    index = spark.createDataFrame(index, "word string, label string, own array<string>, needed array<string>, least int, span int")
 
     # The words up to the longest span before and after each rare word; ``at`` is its number among them.
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).isin(rare))
@@ -97,15 +100,15 @@ def notice_matches(texts: DataFrame, notices: Sequence[tuple[str, str]], thresho
 
     def shared(start: Column) -> Column:
         run = F.slice("around", start + 1, F.col("span"))
-        return F.size(F.array_intersect("own", run))
+        return F.when(F.size(F.array_except("needed", run)) == 0, F.size(F.array_intersect("own", run))).otherwise(0)
 
     starts = F.sequence(F.greatest(F.col("at") - F.col("span") + 1, F.lit(0)), "at")
     near = near.withColumn("shared", F.array_max(F.transform(starts, shared))).where("shared >= least")
     return near.withColumn("share", F.col("shared") / F.size("own")).drop(
-        "word", "at", "around", "own", "least", "span", "shared")
+        "word", "at", "around", "own", "needed", "least", "span", "shared")
 
 
-def scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Sequence[tuple[str, str]] = tuple(NOTICES),
+def scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Sequence[tuple[str, str, str]] = tuple(NOTICES),
          threshold: float = 0.8) -> DataFrame:
     """License phrases and notices of every document.
 

@@ -168,8 +168,9 @@ def test_wrapped_notices_are_found_and_scattered_words_are_not(spark):
     gpl = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published"""
     made = [(bsd, "bsd"), (f"{prose(rng, 500)}\n{gpl}\n{prose(rng, 70)}", "gpl"), (f"{gpl}\n{bsd}", "bsd,gpl"), ("All rights\nreserved.", "all-rights-reserved"),
-            ("Released under MIT license", "mit"),
-            (f"all {prose(rng, 9)} rights {prose(rng, 9)} reserved", ""), (f"released under the {prose(rng, 30)} mit license", "")]
+            ("Released under the BSD License.", ""), ("released under the GPL license", ""), ("Released under MIT license", "mit"),
+            (f"all {prose(rng, 9)} rights {prose(rng, 9)} reserved", ""), (f"released under the {prose(rng, 30)} mit license", ""),
+            ("Licensed under the Apache License, version 1.0", ""), ("This work is licensed under the GNU General Public License version 2", "")]
     got = licenses.scan(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(made)], "doc_id long, text string"))
     assert [r.labels for r in got.orderBy("doc_id").collect()] == [labels for _, labels in made]
 

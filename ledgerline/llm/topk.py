@@ -26,6 +26,8 @@ from ledgerline.session import materialize
 SHARD_VECTORS = 8_192
 QUERY_BLOCK = 4_096
 _LEAF = 96
+#: Below every score.
+_NONE = -(2**63 - 1)
 
 
 def ball_order(vectors: np.ndarray) -> list[np.ndarray]:
@@ -44,11 +46,18 @@ def ball_order(vectors: np.ndarray) -> list[np.ndarray]:
     return leaves
 
 
+def products(queries: np.ndarray, vectors: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Exact inner products of vectors too long for floats to hold them; those of ``same`` pairs don't count."""
+    if np.where(same, 0, np.abs(queries) @ np.abs(vectors).T).max() > 2**63 * (1 - 1e-9):
+        raise OverflowError("an inner product doesn't fit in 64 bits")
+    return queries.astype(np.int64) @ vectors.astype(np.int64).T
+
+
 def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
            floor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query number, id and score of the k best vectors of each query, itself left out.
 
-    All values are whole numbers held as floats.  ``floor`` has a score for
+    All components are whole numbers held as floats.  ``floor`` has a score for
     each query that k vectors are known to reach; lower ones are left out.
     Equal scores go to smaller ids.
     """
@@ -57,10 +66,12 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     leaves = ball_order(vectors)
     centres = np.stack([vectors[rows].mean(0) for rows in leaves])
     radii = np.array([np.sqrt(((vectors[rows] - c) ** 2).sum(1).max()) for rows, c in zip(leaves, centres, strict=True)])
-    bounds = queries @ centres.T + np.sqrt((queries**2).sum(1))[:, None] * radii
-    bounds += 1e-9 * np.abs(bounds) + 1e-6  # for rounding
+    lengths = np.sqrt((queries**2).sum(1))
+    bounds = queries @ centres.T + lengths[:, None] * radii
+    bounds += 1e-9 * np.abs(bounds) + 1e-12 * lengths[:, None] * (np.sqrt((centres**2).sum(1)) + radii) + 1e-6  # for rounding
+    short = lengths.max() * np.sqrt((vectors**2).sum(1).max()) < 2**52  # floats hold all sums exactly
     by_bound = np.argsort(-bounds, axis=1)
-    best = np.full((len(queries), k), -np.inf)
+    best = np.full((len(queries), k), _NONE)
     rows_of = np.full((len(queries), k), len(ids))
     kth = floor.copy()
     open_ = np.arange(len(queries))
@@ -70,21 +81,23 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
         open_, leaf = open_[alive], leaf[alive]
         if not len(open_):
             break
-        scores = np.full((len(open_), _LEAF), -np.inf)
+        scores = np.full((len(open_), _LEAF), _NONE)
         rows = np.full((len(open_), _LEAF), len(ids))
         grouped = np.argsort(leaf, kind="stable")
         for some in np.split(grouped, np.flatnonzero(np.diff(leaf[grouped])) + 1):
             own = leaves[leaf[some[0]]]
-            scores[some, : len(own)] = queries[open_[some]] @ vectors[own].T
+            asking = open_[some]
+            scores[some, : len(own)] = queries[asking] @ vectors[own].T if short else products(
+                queries[asking], vectors[own], ids[own] == query_ids[asking][:, None])
             rows[some, : len(own)] = own
-        scores[ids[np.minimum(rows, len(ids) - 1)] == query_ids[open_][:, None]] = -np.inf
+        scores[ids[np.minimum(rows, len(ids) - 1)] == query_ids[open_][:, None]] = _NONE
         scores = np.hstack([best[open_], scores])
         rows = np.hstack([rows_of[open_], rows])
         top = np.lexsort((rows, -scores), axis=1)[:, :k]
         best[open_] = np.take_along_axis(scores, top, 1)
         rows_of[open_] = np.take_along_axis(rows, top, 1)
         kth[open_] = np.maximum(kth[open_], best[open_, -1])
-    query, place = np.nonzero((best > -np.inf) & (best >= floor[:, None]))
+    query, place = np.nonzero((best > _NONE) & (best >= floor[:, None]))
     return query, ids[rows_of[query, place]], best[query, place]
 
 
@@ -92,11 +105,10 @@ def whole_vectors(df: DataFrame, vec_id: str, embedding: str, scale: int = 64) -
     """``vec_id`` and ``vector``, each component as floor(scale * component).
 
     Rows without an id, with a null or empty vector or a null or non-finite
-    component are left out, and so are components beyond 2**20, whose inner
-    products no longer fit exactly.
+    component are left out.
     """
     x = F.transform(F.col(embedding), lambda v: v.cast("double"))
-    sound = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) <= float(1 << 20)))
+    sound = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     return df.where(F.col(vec_id).isNotNull() & (F.size(embedding) > 0) & F.coalesce(sound, F.lit(False))).select(
         F.col(vec_id).cast("long").alias("vec_id"), F.transform(x, lambda v: F.floor(v * scale).cast("double")).alias("vector"))
 
@@ -111,6 +123,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     Both inputs come from ``whole_vectors`` and hold vectors of one length; a
     query whose id is among the vectors doesn't find itself.  Rows that repeat
     an id and a vector count once.  A query finds all vectors if there are fewer.
+    Scores are exact; one that doesn't fit in 64 bits raises an error.
     """
     vectors = vectors.dropDuplicates()
     queries = queries.dropDuplicates().toDF("vec_id", "vector")  # columns of their own, though the rows may be the same
@@ -129,7 +142,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
             query_ids = left.column("vec_id").to_numpy()
             query, ids, scores = search(_matrix(left, width), query_ids, _matrix(right, width),
                                         right.column("vec_id").to_numpy(), k, left.column("floor").to_numpy())
-            return pa.table({"query_id": query_ids[query], "vec_id": ids, "score": scores.astype(np.int64)})
+            return pa.table({"query_id": query_ids[query], "vec_id": ids, "score": scores})
 
         return asked.groupBy("shard", "block").cogroup(dealt.groupBy("shard", "block")).applyInArrow(
             join, "query_id long, vec_id long, score long")
@@ -138,14 +151,14 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
         return dealt.withColumn("block", F.explode(F.filter(
             F.sequence(F.lit(0), F.lit(blocks - 1)), lambda b: which(F.pmod(b, F.lit(shards)), F.col("shard")))))
 
-    none = F.lit(-float("inf"))
+    none = F.lit(_NONE)
     near = materialize(met(asked.select(F.col("first").alias("shard"), "block", "vec_id", "vector", none.alias("floor")),
                spread(lambda first, shard: first == shard)))
     floors = near.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("score").alias("least"), F.count("*").alias("n"))
     known = asked.join(floors, "vec_id", "left")
     others = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda shard: shard != F.col("first"))
     far = met(known.select(F.explode(others).alias("shard"), "block", "vec_id", "vector",
-                           F.when(F.col("n") >= k, F.col("least").cast("double")).otherwise(none).alias("floor")),
+                           F.when(F.col("n") >= k, F.col("least")).otherwise(none).alias("floor")),
               spread(lambda first, shard: first != shard))
     found = near.unionByName(far).groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(
         F.struct((-F.col("score")).alias("less"), "vec_id"))), 1, k).alias("top"))

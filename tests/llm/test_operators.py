@@ -151,6 +151,20 @@ def test_top_k_equals_brute_force(spark):
     assert topk.top_k(vectors.where("false"), vectors, 7).count() == 0
 
 
+def test_top_k_keeps_unscaled_vectors_exact(spark):
+    rng = np.random.default_rng(6)
+    made = {i: [int(x) for x in rng.integers(-(1 << 23), 1 << 23, 8)] for i in range(200)} | {200: [1 << 40] + [0] * 7, 220: [1] * 8}
+    made |= {i: [0, *v[1:]] for i, v in made.items() if i < 200}  # the longest one meets none of them
+    vectors = topk.whole_vectors(spark.createDataFrame([(i, [float(x) for x in v]) for i, v in made.items()],
+                                                       "vec_id long, embedding array<double>"), "vec_id", "embedding")
+    expected = []
+    for q in [i for i in made if i % 20 == 0]:
+        best = sorted((-4096 * sum(a * b for a, b in zip(made[q], v, strict=True)), i) for i, v in made.items() if i != q)[:7]
+        expected += [(q, rank, i, -less) for rank, (less, i) in enumerate(best, 1)]
+    checkpoint_root(spark)
+    assert sorted(map(tuple, topk.top_k(vectors.where("vec_id % 20 = 0"), vectors, 7).collect())) == sorted(expected)
+
+
 def test_licenses_by_phrase_and_by_similar_notice(spark, docs, none, rows):
     made = [(1, "Released under the MIT\nlicense! Under the mit license", 2, 1, 5, "mit", "mit"),
             (2, "x\nThis work is licenced under the GNU General Public License version 3", 0, None, None, "", "gpl-3"),

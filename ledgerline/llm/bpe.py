@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.text import IS_SPACE, flat, in_blocks
+from ledgerline.llm.pieces import cut_points, distinct_pieces, gathered
+from ledgerline.llm.text import flat, in_blocks
 from ledgerline.session import spread_for_cpu
 
 #: How the vocabulary's makers cut text into words before merging.
@@ -39,12 +40,6 @@ WORDS_KEPT = 1_000_000
 _RANK_BUCKETS = 1 << 16
 _NO_RANK = (1 << 31) - 1
 
-# First bytes of characters that are certainly no white space.
-_SOLID = np.zeros(256, bool)
-_SOLID[0x21:0x7F] = True
-_SOLID[0xC3:0xE1] = True
-_SOLID[0xE4:0xF5] = True
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The pieces and ranks of a vocabulary file: base64 piece, space, rank."""
@@ -52,34 +47,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def cut_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places to cut texts such that no word of the split pattern is cut.
-
-    A white-space character directly before any other character always begins
-    a word, so texts may be cut there.
-    """
-    cuts = np.zeros(len(data), bool)
-    cuts[:-1] = IS_SPACE[data[:-1]] & _SOLID[data[1:]]
-    inner = offsets[(offsets > 0) & (offsets < len(data))]
-    cuts[inner - 1] = False
-    cuts[offsets[offsets < len(data)]] = True
-    return np.flatnonzero(cuts)
-
-
-def distinct_pieces(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """For each piece between cuts its number, and the distinct pieces by number."""
-    ends = np.append(cuts, len(data)).astype(np.int64)
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
-    coded = pieces.dictionary_encode()
-    return coded.indices.to_numpy(), coded.dictionary
-
-
-def gathered(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indexes start, start + 1, ... of each run, one run after the other."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-
-
 def _number_words(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """New distinct words as rows, then the texts that hold them as word numbers."""
     numbers: dict[bytes, int] = {}

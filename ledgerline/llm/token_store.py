@@ -16,16 +16,14 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from ledgerline.llm.bpe import WORDS_KEPT, cut_points, distinct_pieces, gathered
+from ledgerline.llm.pieces import byte_level, cut_points, distinct_pieces
 from ledgerline.llm.text import flat, in_blocks
 from ledgerline.session import scratch_dir
 
@@ -44,48 +42,6 @@ CODED_BLOCKS = (
 )
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
-class _Pieces:
-    """Ids of distinct pieces of text, each tokenized once until the list is full."""
-
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = _tokenizer(definition)
-        self.clear()
-
-    def clear(self) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.tokens = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1, np.int64)
-
-    def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids, one after the other, and where each text's ids begin."""
-        if len(self.numbers) > WORDS_KEPT:
-            self.clear()
-        cuts = cut_points(data, offsets)
-        codes, pieces = distinct_pieces(data, cuts)
-        pieces = pieces.to_pylist()
-        new = [piece for piece in pieces if piece not in self.numbers]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)]
-        for piece in new:
-            self.numbers[piece] = len(self.numbers)
-        ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        if len(ends):
-            if ends[-1] > len(self.tokens):
-                self.tokens = np.concatenate([self.tokens, np.zeros(max(len(self.tokens), ends[-1]), np.uint32)])
-            self.tokens[self.ends[-1] : ends[-1]] = np.fromiter((i for x in found for i in x), np.uint32, ends[-1] - self.ends[-1])
-            self.ends = np.concatenate([self.ends, ends])
-        number = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))[codes]
-        lengths = self.ends[number + 1] - self.ends[number]
-        ids = self.tokens[gathered(self.ends[number], lengths)]
-        return ids, np.append(0, np.cumsum(lengths))[np.searchsorted(cuts, offsets)]
-
-
 def tokenized(docs: DataFrame, definition: str, end_id: int = 0) -> DataFrame:
     """Blocks of token ids in order of ``doc_id``; every document ends with ``end_id``.
 
@@ -97,7 +53,7 @@ def tokenized(docs: DataFrame, definition: str, end_id: int = 0) -> DataFrame:
         "doc_id").sortWithinPartitions("doc_id", "text")
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, start, pieces = TaskContext.get().partitionId(), 0, _Pieces(definition)
+        part, start, known = TaskContext.get().partitionId(), 0, byte_level(definition)
         doc_ids, lengths, tokens, held = [], [], [], 0
 
         def row() -> pa.RecordBatch:
@@ -109,7 +65,9 @@ def tokenized(docs: DataFrame, definition: str, end_id: int = 0) -> DataFrame:
 
         for batch in batches:
             for block in in_blocks(batch, "text", 1 << 20):
-                ids, bounds = pieces.ids(*flat(block.column("text")))
+                data, offsets = flat(block.column("text"))
+                cuts = cut_points(data, offsets)
+                ids, bounds = known.ids(data, offsets, cuts, *distinct_pieces(data, cuts))
                 doc_ids.append(block.column("doc_id").to_pylist())
                 lengths.append(np.diff(bounds) + 1)
                 tokens.append(_narrow(np.insert(ids, bounds[1:], end_id)))

@@ -15,6 +15,8 @@ import json
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from heapq import heappop, heappush
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.pieces import cut_points, distinct_pieces, gathered
+from ledgerline.llm.pieces import PIECES_KEPT, KnownPieces, cut_points, distinct_pieces, gathered
 from ledgerline.llm.text import flat, in_blocks
 from ledgerline.session import spread_for_cpu
 
@@ -36,7 +38,9 @@ SPLIT_PATTERN = (
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
 #: Distinct words that a task keeps before it starts a new list; bounds its memory.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 400_000
+#: Words of more bytes are merged before, as the fold's cost grows with the square of the length.
+LONG_WORD = 256
 _RANK_BUCKETS = 1 << 16
 _NO_RANK = (1 << 31) - 1
 
@@ -47,36 +51,74 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def _number_words(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """New distinct words as rows, then the texts that hold them as word numbers."""
-    numbers: dict[bytes, int] = {}
-    part = 0
+def merged_pieces(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """The tokens of one word, its adjacent pairs queued by rank.
+
+    The cost grows in proportion to the word's length, unlike that of ``merged``.
+    """
+    ends = list(range(1, len(word) + 1))  # by start; 0 once merged into the token before
+    before = list(range(-1, len(word) - 1))
+    waiting: list[tuple[int, int, int, int]] = []
+
+    def queue(start: int) -> None:
+        middle = ends[start]
+        if middle < len(word):
+            rank = ranks.get(word[start : ends[middle]])
+            if rank is not None:
+                heappush(waiting, (rank, start, middle, ends[middle]))
+
+    for start in range(len(word) - 1):
+        queue(start)
+    while waiting:
+        _, start, middle, end = heappop(waiting)
+        if ends[start] != middle or ends[middle] != end:
+            continue  # one of both has been merged since
+        ends[start], ends[middle] = end, 0
+        if end < len(word):
+            before[end] = start
+        queue(start)
+        if before[start] >= 0:
+            queue(before[start])
+    return [word[start:end] for start, end in enumerate(ends) if end]
+
+
+class _Words:
+    """Numbers for the distinct words of a task, and which words each piece of text has."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[bytes, int] = {}
+        self.pieces = KnownPieces(self._split)
+
+    def _split(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        found = [list(map(str.encode, _SPLIT.findall(piece.decode()))) for piece in pieces]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((self.numbers.setdefault(w, len(self.numbers)) for x in found for w in x), np.uint32, int(lengths.sum())), lengths
+
+    def full(self) -> bool:
+        return len(self.numbers) > WORDS_KEPT or len(self.pieces.numbers) >= PIECES_KEPT
+
+
+def _number_words(batches: Iterable[pa.RecordBatch], schema: pa.Schema, ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """New distinct words as rows, then the texts that hold them as word numbers.
+
+    Very long words come merged already.
+    """
+    words, part = _Words(), 0
     for batch in batches:
         for block in in_blocks(batch, "text"):
-            if len(numbers) > WORDS_KEPT:
-                numbers, part = {}, part + 1
+            if words.full():
+                words, part = _Words(), part + 1
             data, offsets = flat(block.column("text"))
-            cuts = cut_points(data, offsets)
-            codes, pieces = distinct_pieces(data, cuts)
-            known = len(numbers)
-            of_piece = [
-                [numbers.setdefault(w, len(numbers)) for w in map(str.encode, _SPLIT.findall(piece.decode()))]
-                for piece in pieces.to_pylist()
-            ]
-            new = [w.hex(" ").split(" ") for w in list(numbers)[known:]]
-            for i in range(0, len(new), 10_000):
-                some = new[i : i + 10_000]
+            cuts, known = cut_points(data, offsets), len(words.numbers)
+            coded, bounds = words.pieces.ids(data, offsets, cuts, *distinct_pieces(data, cuts))
+            for some in batched(islice(words.numbers, known, None), 10_000):
+                spelled = [w.hex(" ").split(" ") if len(w) <= LONG_WORD else [t.hex() for t in merged_pieces(w, ranks)] for w in some]
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(len(some), schema.field("row").type), pa.array([part] * len(some), pa.int32()),
-                     pa.array(some, schema.field("word").type), pa.nulls(len(some), pa.binary())], schema=schema)
-            lengths = np.fromiter(map(len, of_piece), np.int64, len(of_piece))
-            flat_numbers = np.fromiter((n for x in of_piece for n in x), np.int32, int(lengths.sum()))
-            starts = np.cumsum(lengths) - lengths
-            coded = flat_numbers[gathered(starts[codes], lengths[codes])]
-            ends = np.append(0, np.cumsum(lengths[codes]))[np.searchsorted(cuts, offsets)]
+                     pa.array(spelled, schema.field("word").type), pa.nulls(len(some), pa.binary())], schema=schema)
             yield pa.RecordBatch.from_arrays(
                 [block.column("row"), pa.array([part] * len(block), pa.int32()),
-                 pa.nulls(len(block), schema.field("word").type), _binaries(coded, ends)], schema=schema)
+                 pa.nulls(len(block), schema.field("word").type), _binaries(coded, bounds)], schema=schema)
 
 
 def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -170,27 +212,29 @@ def merged(word: Column, table: Column) -> Column:
 
     pairs = F.transform(F.slice(word, 2, F.size(word)), lambda right, i: pair(F.get(word, i), right))
     start = F.struct(word.alias("parts"), pairs.alias("ranked"))
-    folded = F.aggregate(F.slice(word, 2, F.size(word)), start, step, lambda state: state["parts"])
+    turns = F.slice(word, 2, F.when(F.size(word) <= LONG_WORD, F.size(word)).otherwise(0))
+    folded = F.aggregate(turns, start, step, lambda state: state["parts"])
     return F.transform(folded, lambda piece: rank_of(piece, table))
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", keep_text: bool = True) -> DataFrame:
     """Token ids of every text, merged by ``ranks``, without special tokens.
 
-    Returns the columns of ``docs``, the text included, with ``token_ids`` (the
+    Returns the columns of ``docs``, the text only if asked for, with ``token_ids`` (the
     ids as little-endian unsigned 32-bit integers) and ``n_tokens``; columns of
     these names are replaced.  A null or empty text has no tokens; repeated
     rows each give a row.
     """
-    keep = docs.select([c for c in docs.columns if c not in ("token_ids", "n_tokens")])
-    rows = spread_for_cpu(keep).select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"))
+    gone = ("token_ids", "n_tokens") if keep_text else ("token_ids", "n_tokens", text)
+    keep = F.struct(*[c for c in docs.columns if c not in gone])
+    rows = spread_for_cpu(docs).select(keep.alias("row"), F.col(text).cast("string").alias("text"))
     row = T.StructField("row", rows.schema["row"].dataType)  # null beside a word
     numbered_type = T.StructType([
         row, T.StructField("part", T.IntegerType()),
         T.StructField("word", T.ArrayType(T.StringType())), T.StructField("coded", T.BinaryType())])
     done_type = T.StructType([
         row, T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
-    numbered = _in_arrow(rows, _number_words, numbered_type)
+    numbered = _in_arrow(rows, lambda batches, out: _number_words(batches, out, ranks), numbered_type)
     ids = let(rank_table(ranks), lambda table: merged(F.col("word"), table))
     with_ids = numbered.withColumn("ids", F.when(F.col("word").isNotNull(), ids))
     return _in_arrow(with_ids, _take_ids, done_type).select("row.*", "token_ids", "n_tokens")
@@ -237,6 +281,6 @@ def run_encode_and_decode(spark: SparkSession, data_dir: str, vocabulary: str |
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ranks = read_ranks(path)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return decode(encode(docs, ranks).drop("text"), ranks).select(
+    return decode(encode(docs, ranks, keep_text=False), ranks).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -129,14 +129,15 @@ def with_next(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                       F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300)).alias("at"))
+                       F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("at"))
+    rows = rows.withColumn("about", F.col("at").cast("double"))  # near ids may be equal here, but never change places
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.approxQuantile("at", [i / ranges for i in range(1, ranges)], 0.2 / ranges)
+    cuts = rows.approxQuantile("about", [i / ranges for i in range(1, ranges)], 0.2 / ranges)
     splits = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    rows = Bucketizer(splits=splits, inputCol="at", outputCol="range").transform(rows).withColumn("range", F.col("range").cast("int"))
+    rows = Bucketizer(splits=splits, inputCol="about", outputCol="range").transform(rows).withColumn("range", F.col("range").cast("int"))
     begins = sorted((r.range, r.at) for r in rows.groupBy("range").agg(F.min("at").alias("at")).collect())
     before = spark.createDataFrame(
-        [(at, begins[i - 1][0]) for i, (_, at) in enumerate(begins)], "at double, previous int")
+        [(at, begins[i - 1][0]) for i, (_, at) in enumerate(begins)], "at long, previous int")
     rows = rows.join(F.broadcast(before), "at", "left")
     places = F.array_compact(F.array(
         F.struct("range", F.lit(0).alias("lap")),

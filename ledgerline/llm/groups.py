@@ -27,7 +27,8 @@ def totals(rows: DataFrame, key: list[str], **functions: tuple[Callable[[Column]
     ``functions`` gives a total's function and column; applied to its own
     results the function must give the whole group's, as sum, min and max do.
     """
-    for_salts = rows.groupBy(*key, "salt").agg(*[f(column).alias(name) for name, (f, column) in functions.items()])
+    own = [f(column).alias(name) for name, (f, column) in functions.items()]
+    for_salts = rows.groupBy(*key, "salt").agg(*own) if own else rows.select(*key, "salt").distinct()
     return for_salts.groupBy(*key).agg(
         *[f(F.col(name)).alias(name) for name, (f, _) in functions.items()], F.collect_list("salt").alias("salts"))
 

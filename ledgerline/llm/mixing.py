@@ -1,27 +1,35 @@
 """Mix overlapping sources of documents to target shares of words.
 
-Documents are added up by the set of sources they belong to.  On this small
-graph a flow of least cost leads words from each set to its sources' quotas;
-taking words again costs more each time, so nothing repeats while fresh words
-are left.  The flow says how many words each set gives, and a seeded order of
-its documents says which.
-
-Only one row for each set of sources reaches the driver; ``MOST_SETS`` bounds
-them.  The order is found from sums over slices of it, so no task holds a
-source's documents.
+Documents are added up by the set of sources they belong to.  A source that
+shares no document with another simply gives its quota.  Where sources overlap,
+a flow of least cost leads words from each set to its sources' quotas; taking
+words again costs more each time, so nothing repeats while fresh words are
+left.  So every set has a number of words to give, and a seeded order of its
+documents says which.
+
+There may be any number of sources, web domains for instance; their sizes and
+quotas stay in Spark.  Only sets of sources that overlap reach the driver;
+``MOST_SETS`` bounds them.  The order is found from sums over slices of it, so
+no task holds a source's documents.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.groups import dealt, joined_back, totals
+from ledgerline.session import materialize
+
 BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 MOST_TIMES = 3
+#: Sets of overlapping sources that the flow takes.
 MOST_SETS = 20_000
+#: Up to so many sets, what they give is sent to every task instead of shuffling the documents.
+MOST_BROADCAST = 200_000
 _SLICES = 1 << 14
 
 
@@ -30,22 +38,34 @@ def n_words(text: Column) -> Column:
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS), "")).cast("long")
 
 
-def target_words(sizes: Mapping[str | None, int], weights: Mapping[str | None, float],
-                 most_times: int = MOST_TIMES) -> dict[str | None, float]:
-    """Words wanted of each source: all words shared by weight, at most ``most_times`` its own.
+def with_targets(sources: DataFrame, weights: Sequence[float] = (5, 2, 1), most_times: int = MOST_TIMES) -> DataFrame:
+    """The rows ``source``, ``size`` with ``target``, the words wanted of each source.
 
-    What a source can't take is shared again among the others by weight.
+    The weights are dealt to the sources in order of code points, null last, from
+    the start again when used up.  All words are shared by weight, but a source
+    gives at most ``most_times`` its own; what it can't take is shared again among
+    the others.
     """
-    left, open_, found = float(sum(sizes.values())), dict(sizes), {}
-    while open_:
-        unit = left / (sum(weights[s] for s in open_) or 1)
-        full = [s for s in open_ if unit * weights[s] > most_times * open_[s]]
-        if not full:
-            return found | {s: unit * weights[s] for s in open_}
-        for s in full:
-            found[s] = float(most_times * open_.pop(s))
-            left -= found[s]
-    return found
+    # Tasks number their part of the sorted sources; what other parts hold before it is added.
+    place = F.monotonically_increasing_id()
+    ordered = materialize(sources.orderBy(F.col("source").asc_nulls_last()).withColumn("place", place))
+    parts = dict(ordered.groupBy(F.shiftright("place", 33).alias("part")).count().collect())
+    before, so_far = [], 0
+    for part in range(max(parts, default=-1) + 1):
+        before.append(F.lit(so_far))
+        so_far += parts.get(part, 0)
+    place = F.get(F.array(*before), F.shiftright("place", 33).cast("int")) + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights)).cast("int"))
+    weighed = ordered.withColumn("weight", weight) if parts else ordered.withColumn("weight", F.lit(1.0))
+    words, unit, n_full = float(weighed.agg(F.sum("size")).first()[0] or 0), 0.0, -1
+    own = F.col("size") * most_times
+    while True:  # the words for one unit of weight grow until no more sources are full
+        full = F.col("weight") * unit > own
+        found = weighed.agg(F.count_if(full), F.sum(F.when(full, own)), F.sum(F.when(~full, F.col("weight")))).first()
+        if found[0] == n_full or not found[2]:
+            break
+        n_full, unit = found[0], (words - (found[1] or 0)) / found[2]
+    return weighed.withColumn("target", F.least(F.col("weight") * unit, own.cast("double"))).drop("place", "weight")
 
 
 def cheapest_flow(sizes: Sequence[int], members: Sequence[Sequence[int]], quotas: Sequence[int],
@@ -98,60 +118,67 @@ def cheapest_flow(sizes: Sequence[int], members: Sequence[Sequence[int]], quotas
     return given
 
 
-def repeating_weights(sources: Sequence[str | None], weights: Sequence[float] = (5, 2, 1)) -> dict[str | None, float]:
-    """Weights dealt to the sources in order of code points, null last, from the start again when used up."""
-    ordered = sorted(sources, key=lambda s: (s is None, s or ""))
-    return {s: weights[i % len(weights)] for i, s in enumerate(ordered)}
+def _from_flow(sets: DataFrame, sources: DataFrame) -> DataFrame:
+    """What each set of overlapping sources gives: ``set``, ``given``."""
+    found = sets.limit(MOST_SETS + 1).collect()
+    if len(found) > MOST_SETS:
+        raise ValueError(f"more than {MOST_SETS} different sets of overlapping sources")
+    found.sort(key=lambda x: x.set)
+    quotas = {x.source: round(x.target) for x in sources.where("shared").collect()}
+    names = {s: i for i, s in enumerate(sorted(quotas, key=lambda s: (s is None, s or "")))}
+    given = cheapest_flow([x.words for x in found], [[names[s] for s in x.of] for x in found], [quotas[s] for s in names])
+    return sets.sparkSession.createDataFrame([(x.set, g) for x, g in zip(found, given, strict=True)], "set string, given long")
 
 
-def mix(docs: DataFrame, sources: Column, weights=repeating_weights, seed: int = 7) -> DataFrame:
+def mix(docs: DataFrame, sources: Column, weights: Sequence[float] = (5, 2, 1), seed: int = 7) -> DataFrame:
     """How often each document goes into the mix.
 
     ``sources`` is an array column with the sources a document belongs to (null
-    may be one of them); ``weights`` gives each source's weight from the list of
-    sources.  Returns the columns of ``docs`` with ``size`` (its words),
-    ``copies`` (0 to 3), ``taken`` (size times copies), ``source_size`` and
-    ``target`` (both of its first source); columns of these names are replaced.
-    A document with no text, no words or no source has no copies.  Documents
-    that are equal in all columns are taken alike.  Reruns agree.
+    may be one of them); ``weights`` are dealt to them as ``with_targets`` says.
+    Returns the columns of ``docs`` with ``size`` (its words), ``copies`` (0 to
+    3), ``taken`` (size times copies), ``source_size`` and ``target`` (both of its
+    smallest source); columns of these names are replaced.  A document with no
+    text, no words or no source has no copies.  Documents that are equal in all
+    columns are taken alike.  Reruns agree.
     """
-    spark = docs.sparkSession
     added = ["size", "copies", "taken", "source_size", "target"]
     rows = docs.select([c for c in docs.columns if c not in added])
     order = F.xxhash64(F.lit(seed), *[c for c in rows.columns if rows.schema[c].dataType.typeName() != "map"])
-    rows = rows.select(
-        F.struct("*").alias("doc"), F.to_json(F.struct(F.array_sort(F.array_distinct(sources)).alias("s"))).alias("set"),
-        sources.alias("of"), order.alias("order"), n_words(F.col("text")).alias("size"))
+    of = F.coalesce(F.array_sort(F.array_distinct(sources)), F.array().cast("array<string>"))
+    rows = rows.select(F.struct("*").alias("doc"), of.alias("of"), order.alias("order"), n_words(F.col("text")).alias("size"))
+    rows = rows.withColumn("set", F.to_json(F.struct("of"), {"ignoreNullFields": "false"}))
     rows = rows.withColumn("slice", F.shiftrightunsigned("order", 50).cast("int"))
 
-    slices = rows.groupBy("set", "slice").agg(F.sum("size").alias("words"), F.first("of").alias("of"))
-    sets = slices.groupBy("set").agg(F.sum("words").alias("words"), F.first("of").alias("of")).limit(MOST_SETS + 1).collect()
-    if len(sets) > MOST_SETS:
-        raise ValueError(f"more than {MOST_SETS} different sets of sources")
-    sets = sorted(((x.set, x.words, list(dict.fromkeys(x.of or []))) for x in sets), key=lambda x: x[0])
-    sizes: dict[str | None, int] = {}
-    for _, words, members in sets:
-        for s in members:
-            sizes[s] = sizes.get(s, 0) + words
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    targets = target_words(sizes, weights(names))
-    given = cheapest_flow([w for _, w, _ in sets], [[names.index(s) for s in m] for _, _, m in sets],
-                          [round(targets[s]) for s in names])
-    plan = spark.createDataFrame(
-        [(key, g // w if w else 0, g % w if w else 0, sizes.get(m[0]) if m else None, targets.get(m[0]) if m else None)
-         for (key, w, m), g in zip(sets, given, strict=True)],
-        "set string, whole long, rest long, source_size long, target double")
+    slices = materialize(rows.groupBy("set", "slice").agg(F.sum("size").alias("words"), F.first("of").alias("of")))
+    sets = slices.groupBy("set").agg(F.sum("words").alias("words"), F.first("of").alias("of"))
+    members = sets.select("set", "words", F.explode("of").alias("source"), (F.size("of") > 1).alias("shared"))
+    sized = members.groupBy("source").agg(F.sum("words").alias("size"), F.max("shared").alias("shared"))
+    wanted = materialize(with_targets(sized, weights))
+
+    first = F.get("of", F.lit(0))
+    known = sets.join(wanted.withColumnRenamed("size", "source_size"), first.eqNullSafe(F.col("source")) & (F.size("of") > 0), "left")
+    alone = F.least(F.round("target").cast("long"), F.col("words") * MOST_TIMES)
+    plan = known.withColumn("given", F.when(F.size("of") == 0, 0).when(~F.col("shared"), alone))
+    if wanted.where("shared").head(1):
+        overlapping = members.join(wanted.where("shared").select(F.col("source").alias("other")), F.col("source").eqNullSafe(F.col("other")))
+        touched = sets.join(overlapping.select("set").distinct(), "set")
+        flow = _from_flow(touched, wanted).withColumnRenamed("given", "flow")
+        plan = plan.join(flow, "set", "left").withColumn("given", F.coalesce("flow", "given"))
+    per_word = F.when(F.col("words") > 0, F.col("words"))
+    plan = plan.select("set", F.coalesce(F.expr("given div nullif(words, 0)"), F.lit(0)).alias("whole"),
+                       F.coalesce(F.col("given") % per_word, F.lit(0)).alias("rest"), "source_size", "target")
 
     # The slice in which the rest of a set's words ends; all slices before it are taken whole.
     so_far = F.sum("words").over(Window.partitionBy("set").orderBy("slice"))
-    last = (slices.withColumn("before", so_far - F.col("words")).join(F.broadcast(plan.select("set", "rest")), "set")
+    last = (slices.withColumn("before", so_far - F.col("words")).join(plan.select("set", "rest"), "set")
             .where("before < rest and before + words >= rest")
             .select("set", F.col("slice").alias("last"), (F.col("rest") - F.col("before")).alias("missing")))
-    last = {x.set: (x.last, x.missing) for x in last.collect()}
-    plan = spark.createDataFrame(
-        [(*x, *last.get(x.set, (-1, 0))) for x in plan.collect()],
-        plan.schema.simpleString()[7:-1].replace(":", " ") + ", last int, missing long")
-    rows = rows.join(F.broadcast(plan), "set")
+    plan = materialize(plan.join(last, "set", "left").fillna({"last": -1, "missing": 0}))
+    if plan.count() <= MOST_BROADCAST:
+        rows = rows.join(F.broadcast(plan), "set")
+    else:
+        rows = dealt(rows, F.col("order"))
+        rows = joined_back(rows, totals(rows, ["set"]).join(plan, "set"), ["set"])
     sure = rows.where("slice != last").withColumn("more", (F.col("slice") < F.col("last")).cast("int"))
     upto = F.sum("size").over(Window.partitionBy("set").orderBy("order"))
     split = rows.where("slice = last").withColumn("more", (upto - F.col("size") / 2 <= F.col("missing")).cast("int"))
@@ -161,6 +188,6 @@ def mix(docs: DataFrame, sources: Column, weights=repeating_weights, seed: int =
 
 
 def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a mix of all documents takes of each, by repeating source weights 5, 2 and 1."""
+    """Words that a mix of all documents takes of each, its sources weighing 5, 2, 1 and so on again."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return mix(docs, F.array("source")).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")

@@ -205,8 +205,29 @@ def test_fingerprints_find_shared_passages(docs, none, rows):
     assert fingerprints.compared_with_edits(none).count() == 0
 
 
+def shared_by_weight(sizes: dict, weights: dict) -> dict:
+    """Words wanted of each source, the full ones found one after the other."""
+    full: dict = {}
+    while True:
+        left = sum(sizes.values()) - sum(full.values())
+        unit = left / (sum(w for s, w in weights.items() if s not in full) or 1)
+        more = [s for s in sizes if s not in full and unit * weights[s] > 3 * sizes[s]]
+        if not more:
+            return full | {s: unit * weights[s] for s in sizes if s not in full}
+        full |= {s: 3 * sizes[s] for s in more[:1]}
+
+
+def test_targets_of_many_sources(spark):
+    rng = random.Random(12)
+    for sizes in ({"a": 10, "b": 1000, None: 90}, {}, {"a": 0}, {f"s{i}": int(rng.paretovariate(0.5)) for i in range(500)}):
+        checkpoint_root(spark)
+        weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+        got = mixing.with_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+        assert {r.source: r.target for r in got} == pytest.approx(shared_by_weight(sizes, weights))
+    assert shared_by_weight({"a": 10, "b": 1000, None: 90}, {"a": 5, "b": 2, None: 1}) == {"a": 30.0, "b": 800.0, None: 270.0}
+
+
 def test_mix_meets_targets_without_needless_repeats(docs, none):
-    assert mixing.target_words({"a": 10, "b": 1000, None: 90}, {"a": 5, "b": 2, None: 1}) == {"a": 30.0, "b": 800.0, None: 270.0}
     assert mixing.cheapest_flow([100, 50], [[0, 1], [1]], [90, 60]) == [100, 50]
     mixed = mixing.mix(docs, F.array("source"))
     got = mixed.collect()
@@ -218,6 +239,44 @@ def test_mix_meets_targets_without_needless_repeats(docs, none):
     assert mixing.mix(none, F.array("source")).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", [0, 10**6])
+def test_mix_of_many_and_of_overlapping_sources(spark, monkeypatch, broadcast):
+    """Made-up documents: 3,000 sources of their own, two that overlap, some documents without a source."""
+    monkeypatch.setattr(mixing, "MOST_BROADCAST", broadcast)
+    monkeypatch.setattr(mixing, "MOST_SETS", 3)
+    rows = [(i, "w " * (1 + i % 7), [f"site{i % 3000}"]) for i in range(9000)]
+    rows += [(i, "w " * 30, [["x"], ["y"], ["y", "x"]][i % 3]) for i in range(9000, 9300)] + [(9300, "no source", None), (9301, "none", [])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, of array<string>")
+    got = {r.doc_id: r for r in mixing.mix(docs, F.col("of")).collect()}
+    assert len(got) == len(rows) and got[9300].copies == got[9301].copies == 0
+    taken, wanted = Counter(), {}
+    for i, _, of in rows[:9000]:
+        taken[of[0]] += got[i].taken
+        wanted[of[0]] = got[i].target
+    assert all(abs(taken[s] - wanted[s]) <= 7 for s in wanted)
+    both = [got[i] for i in range(9000, 9300)]
+    # x weighs 2 and y 1; together they give what both want, though neither could without the shared ones
+    assert abs(sum(r.taken for r in both) - got[9000].target - got[9001].target) <= 90 and all(r.copies <= 3 for r in both)
+
+
+def test_fingerprints_of_very_large_ids_follow_their_order(spark):
+    texts = {(1 << 60) + i: f"text {i} " * (i + 1) for i in range(10)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.edited_sha256 for r in fingerprints.compared_with_edits(docs).collect()}
+    for (i, own), after in zip(texts.items(), [*list(texts.values())[1:], texts[1 << 60]], strict=True):
+        edited = own[: len(own) - len(own) // 2] + after[: len(own) // 2]
+        assert got[i] == hashlib.sha256(edited.encode()).hexdigest()
+
+
+def test_bpe_of_a_very_long_word(spark):
+    rng = random.Random(7)
+    long = "".join(rng.choice("abcdefghijstéü") for _ in range(30_000))
+    ranks = bpe.read_ranks(f"{VOCABULARY}/byte_bpe_50k.tiktoken")
+    other = tiktoken.Encoding("same", pat_str=r"\S+|\s+", mergeable_ranks=ranks, special_tokens={})
+    got = bpe.encode(spark.createDataFrame([(long,), (long[:200],)], "text string"), ranks).collect()
+    assert {r.text: np.frombuffer(r.token_ids, "<u4").tolist() for r in got} == {t: other.encode_ordinary(t) for t in (long, long[:200])}
+
+
 @pytest.mark.parametrize("learn", [quality, toxicity])
 def test_classifiers_tell_held_out_documents(spark, docs, none, learn):
     rng, made = random.Random(4), []

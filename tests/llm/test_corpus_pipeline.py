@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import numpy as np
+import tiktoken
+
 import corpus_pipeline
+from ledgerline.llm import bpe
 from ledgerline.session import checkpoint_root
 from tests.llm.test_operators import prose
 
@@ -24,3 +29,21 @@ def test_one_copy_of_each_text_passes_the_first_stages(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
     expected = [*enumerate(good[:87]), (None, good[87]), (5, good[88]), (7, good[89])]
     assert sorted(map(str, map(tuple, docs.collect()))) == sorted(map(str, expected))
+
+
+def test_all_stages_with_clashing_columns(spark, tmp_path):
+    """Made-up documents whose extra columns are named like those that the operators add."""
+    rng = random.Random(7)
+    rows = [(i, prose(rng, 60), f"s{i % 2}", i, f"k{i}", i + 1, i + 2, "mine") for i in range(40)] + [(40, None, None, 0, "", 0, 0, "mine")]
+    schema = "doc_id long, text string, source string, score long, kept string, size long, n_words long, token_ids string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    checkpoint_root(spark)
+    got = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    known = {r[0]: r for r in rows}
+    assert got and {r.doc_id % 2 for r in got} == {0, 1}
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    other = tiktoken.Encoding("same", pat_str=r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+", mergeable_ranks=ranks, special_tokens={})
+    for r in got:
+        assert (r.doc_id, r.text, r.source, r.score, r.kept, r.size, r.n_words) == known[r.doc_id][:7]
+        assert np.frombuffer(r.token_ids, "<u4").tolist() == other.encode_ordinary(r.text) and r.n_tokens == len(r.token_ids) // 4

@@ -20,11 +20,27 @@ from ledgerline.session import scratch_dir
 LEAST_QUALITY = 0.3
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The documents as ``doc_id``, ``text`` and ``rest``, which holds all columns but the text.
+
+    So the columns that an operator adds can't meet columns of the same names.
+    """
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"))
+
+
+def unpacked(docs: DataFrame, columns: list[str], *more: str) -> DataFrame:
+    """The documents with their ``columns`` again, and with columns ``more`` of an operator."""
+    return docs.select(*["text" if c == "text" else F.col("rest")[c].alias(c) for c in columns if c not in more], *more)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the line classifier, fitted on ``labels``, rejects."""
+    """Leave out documents that the line classifier, fitted on ``labels``, rejects.
+
+    Null and empty texts are scored like any other; repeated rows fare alike.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = quality.score(docs.withColumnRenamed("score", "_score"), quality.fit(docs, labels))
-    return scored.where(F.col("score") >= LEAST_QUALITY).drop("score").withColumnRenamed("_score", "score")
+    model = quality.fit(docs.select("doc_id", "text"), labels)
+    return unpacked(quality.score(packed(docs), model).where(F.col("score") >= LEAST_QUALITY), docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,25 +62,37 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take passages that occur in several places out of the texts."""
+    """Take passages that occur in several places out of the texts.
+
+    Texts without such passages, null and empty ones too, stay as they are.  A
+    row that is repeated loses all passages of at least the length looked for.
+    """
     changed = F.col("n_removed") > 0
-    left = repeats.remove_repeats(docs).withColumn("text", F.when(changed, F.col("kept")).otherwise(F.col("text")))
+    left = repeats.remove_repeats(packed(docs)).withColumn("text", F.when(changed, F.col("kept")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+        n_chars = F.when(changed, F.length("text")).otherwise(F.col("rest.n_chars")).cast(docs.schema["n_chars"].dataType)
+        left = left.withColumn("rest", F.col("rest").withField("n_chars", n_chars))
+    return unpacked(left, docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents, some repeatedly, until each source has its share of words."""
-    mixed = mixing.mix(docs, F.array("source"))
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    """Take documents, some repeatedly, until each source has its share of words.
+
+    A null source is one of its own.  Texts without words are left out; repeated
+    rows are taken alike.
+    """
+    mixed = mixing.mix(packed(docs), F.array("rest.source")).where("copies > 0")
+    return unpacked(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text; ``text`` is what the ids decode to."""
+    """Token ids of every text; ``text`` is what the ids decode to, empty for a null one.
+
+    Columns ``token_ids`` and ``n_tokens`` are replaced.
+    """
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    tokens = bpe.decode(bpe.encode(docs, ranks).drop("text"), ranks)
-    return tokens.withColumn("text", F.col("decoded").cast("string")).select(*docs.columns, "token_ids", "n_tokens")
+    tokens = bpe.decode(bpe.encode(packed(docs), ranks, keep_text=False), ranks)
+    return unpacked(tokens.withColumn("text", F.col("decoded").cast("string")), docs.columns, "token_ids", "n_tokens")
 
 
 STAGES = [

@@ -38,7 +38,7 @@ SPLIT_PATTERN = (
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
 #: Distinct words that a task keeps before it starts a new list; bounds its memory.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 250_000
 #: Words of more bytes are merged before, as the fold's cost grows with the square of the length.
 LONG_WORD = 256
 _RANK_BUCKETS = 1 << 16
@@ -127,7 +127,25 @@ def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)])
 
 
-def _take_ids(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+class _Decoder:
+    """What ids stand for: the bytes of all pieces by rank, one after the other."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        by_rank = {rank: piece for piece, rank in ranks.items()}
+        pieces = [by_rank.get(rank, b"") for rank in range(max(by_rank, default=-1) + 1)]
+        self.letters = np.frombuffer(b"".join(pieces), np.uint8)
+        self.lengths = np.array([len(piece) for piece in pieces], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def texts(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The bytes of each run of ids."""
+        sizes = self.lengths[ids]
+        if not sizes.all():
+            raise ValueError("a token id is not in the vocabulary")
+        return _binaries(self.letters[gathered(self.starts[ids], sizes)], np.append(0, np.cumsum(sizes))[bounds])
+
+
+def _take_ids(batches: Iterable[pa.RecordBatch], schema: pa.Schema, decoder: _Decoder | None) -> Iterator[pa.RecordBatch]:
     """Each text's word numbers replaced by the ids of the words before it."""
     part, ids, lengths, table = -1, [], [], None
     for batch in batches:
@@ -156,8 +174,9 @@ def _take_ids(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[
                 sizes = lengths[0][words]
                 tokens = ids[0][gathered(table[words], sizes)]
                 ends = np.append(0, np.cumsum(sizes))[offsets // 4]
+                decoded = [decoder.texts(tokens, ends)] if decoder else []
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("row"), _binaries(tokens, ends), pa.array(np.diff(ends))], schema=schema)
+                    [block.column("row"), _binaries(tokens, ends), pa.array(np.diff(ends)), *decoded], schema=schema)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -217,27 +236,32 @@ def merged(word: Column, table: Column) -> Column:
     return F.transform(folded, lambda piece: rank_of(piece, table))
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", keep_text: bool = True) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", keep_text: bool = True,
+           and_back: bool = False) -> DataFrame:
     """Token ids of every text, merged by ``ranks``, without special tokens.
 
     Returns the columns of ``docs``, the text only if asked for, with ``token_ids`` (the
-    ids as little-endian unsigned 32-bit integers) and ``n_tokens``; columns of
+    ids as little-endian unsigned 32-bit integers) and ``n_tokens``; with
+    ``and_back`` also ``decoded``, the bytes that these ids stand for.  Columns of
     these names are replaced.  A null or empty text has no tokens; repeated
     rows each give a row.
     """
-    gone = ("token_ids", "n_tokens") if keep_text else ("token_ids", "n_tokens", text)
+    gone = ["token_ids", "n_tokens", *(["decoded"] if and_back else []), *([] if keep_text else [text])]
     keep = F.struct(*[c for c in docs.columns if c not in gone])
     rows = spread_for_cpu(docs).select(keep.alias("row"), F.col(text).cast("string").alias("text"))
     row = T.StructField("row", rows.schema["row"].dataType)  # null beside a word
     numbered_type = T.StructType([
         row, T.StructField("part", T.IntegerType()),
         T.StructField("word", T.ArrayType(T.StringType())), T.StructField("coded", T.BinaryType())])
+    decoded = [T.StructField("decoded", T.BinaryType())] if and_back else []
     done_type = T.StructType([
-        row, T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
+        row, T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType()), *decoded])
     numbered = _in_arrow(rows, lambda batches, out: _number_words(batches, out, ranks), numbered_type)
     ids = let(rank_table(ranks), lambda table: merged(F.col("word"), table))
     with_ids = numbered.withColumn("ids", F.when(F.col("word").isNotNull(), ids))
-    return _in_arrow(with_ids, _take_ids, done_type).select("row.*", "token_ids", "n_tokens")
+    decoder = _Decoder(ranks) if and_back else None
+    done = _in_arrow(with_ids, lambda batches, out: _take_ids(batches, out, decoder), done_type)
+    return done.select("row.*", *done_type.names[1:])
 
 
 def _in_arrow(df: DataFrame, function, schema: T.StructType) -> DataFrame:
@@ -252,11 +276,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     A null id list gives null; ids outside the vocabulary are an error.
     """
-    by_rank = {rank: piece for piece, rank in ranks.items()}
-    pieces = [by_rank.get(rank, b"") for rank in range(max(by_rank, default=-1) + 1)]
-    letters = np.frombuffer(b"".join(pieces), np.uint8)
-    lengths = np.array([len(piece) for piece in pieces], np.int64)
-    starts = np.cumsum(lengths) - lengths
+    decoder = _Decoder(ranks)
     rows = tokens.select([c for c in tokens.columns if c != "decoded"])
     schema = T.StructType([*rows.schema.fields, T.StructField("decoded", T.BinaryType())])
 
@@ -264,12 +284,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             for block in in_blocks(batch, "token_ids"):
                 data, offsets = flat(block.column("token_ids"))
-                ids = data.view(np.uint32)
-                sizes = lengths[ids]
-                if not sizes.all():
-                    raise ValueError("a token id is not in the vocabulary")
-                ends = np.append(0, np.cumsum(sizes))[offsets // 4]
-                found = _binaries(letters[gathered(starts[ids], sizes)], ends)
+                found = decoder.texts(data.view(np.uint32), offsets // 4)
                 found = pc.if_else(block.column("token_ids").is_valid(), found, pa.scalar(None, pa.binary()))
                 yield pa.RecordBatch.from_arrays([*block.columns, found], schema=out)
 
@@ -281,6 +296,6 @@ def run_encode_and_decode(spark: SparkSession, data_dir: str, vocabulary: str |
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ranks = read_ranks(path)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return decode(encode(docs, ranks, keep_text=False), ranks).select(
+    return encode(docs, ranks, keep_text=False, and_back=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

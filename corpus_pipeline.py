@@ -91,7 +91,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Columns ``token_ids`` and ``n_tokens`` are replaced.
     """
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    tokens = bpe.decode(bpe.encode(packed(docs), ranks, keep_text=False), ranks)
+    tokens = bpe.encode(packed(docs), ranks, keep_text=False, and_back=True)
     return unpacked(tokens.withColumn("text", F.col("decoded").cast("string")), docs.columns, "token_ids", "n_tokens")
 
 

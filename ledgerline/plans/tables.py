@@ -6,9 +6,7 @@ the caller's location (on a cluster, a shared file system).
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +14,8 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.operators.upsert import merged_rows
-from ledgerline.plans.status import LoadRun, apply_loads
-from ledgerline.session import path_exists, scratch_dir, unique_name
+from ledgerline.plans.status import LoadRun, status_batches_upsert
+from ledgerline.session import scratch_dir, unique_name
 from ledgerline.sources import catalog, tables
 
 DATABASE = "retail"
@@ -107,119 +105,38 @@ def scan_table(spark: SparkSession, updates: DataFrame, database: str = DATABASE
     return spark.table(name)
 
 
-# ------------------------------------------------ status table with progress
-#
-# A status table's version folder is named ``v-load-<L>-batches-<B>-<id>``:
-# its rows are the start rows with loads 1..L applied, built from the first B
-# staged micro-batches of changes (B is 0 outside streaming).  The name
-# changes in the same catalog update that publishes the rows, so the table
-# itself records how far it has got.  Changes of rejected loads up to L sit
-# beside the rows in ``<version>/_rejected``, a folder Spark skips when it
-# reads the table.
+# ------------------------------------------------ status table
 
-_VERSION = re.compile(r"^v-load-(\d+)-batches-(\d+)-")
-REJECTED = "_rejected"
+_LAST_LOAD = "ledgerline.last_load"
 
 
-@dataclass(frozen=True)
-class StatusVersion:
-    folder: str
-    last_load: int
-    batches: int
+def refresh_status_table(spark: SparkSession, name: str, orders: DataFrame, updates: DataFrame) -> LoadRun:
+    """Make ``name`` the statuses of all order rows after every load of ``updates``.
 
-
-def current_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {catalog.quote(name)}").collect()
-    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
-
-
-def _version_of(folder: str) -> StatusVersion:
-    m = _VERSION.match(folder.rstrip("/").rsplit("/", 1)[-1])
-    if m:
-        return StatusVersion(folder, int(m.group(1)), int(m.group(2)))
-    return StatusVersion(folder, 0, 0)
-
-
-def current_version(spark: SparkSession, name: str) -> StatusVersion:
-    return _version_of(current_location(spark, name))
-
-
-def status_versions(spark: SparkSession, name: str) -> list[StatusVersion]:
-    """Every complete version folder of a status table (a listing, no data read)."""
-    current = current_location(spark, name).rstrip("/")
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(current).getParent()
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(root):
-        path = st.getPath()
-        tagged = _VERSION.match(path.getName())
-        if not path.getName().startswith("v-"):
-            continue
-        done = jvm.org.apache.hadoop.fs.Path(jvm.org.apache.hadoop.fs.Path(path, REJECTED),
-                                             "_SUCCESS")
-        if tagged and not fs.exists(done):
-            continue  # a version whose writing never finished
-        out.append(_version_of(path.toString()))
-    return out
+    The table and ``<name>_rejected``, the changes of rejected loads, are created
+    or have their rows replaced, each in one catalog update.  The table's
+    properties name the last load.  Running it again, with more loads or the
+    same, applies none twice, since it starts from the orders.
+    """
+    run = status_batches_upsert(orders, updates)
+    rejected = run.rejected_rows if run.rejected_rows is not None else updates.where("false")
+    for table, rows, schema in ((f"{name}_rejected", rejected, schemas.STATUS_UPDATES), (name, run.table, schemas.STATUS_TABLE)):
+        if not spark.catalog.tableExists(table):
+            catalog.create_mutable_table(spark, table, schema)
+        catalog.replace_rows(spark, table, rows)
+    spark.sql(f"ALTER TABLE {catalog.quote(name)} SET TBLPROPERTIES ('{_LAST_LOAD}' = '{run.last_load or 0}')")
+    return run
 
 
 def last_applied_load(spark: SparkSession, name: str) -> int:
-    """The last load a status table has taken in."""
-    return current_version(spark, name).last_load
+    """The last load that a status table has taken in."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {catalog.quote(name)}").collect()
+    return next((int(r["value"]) for r in found if r["key"] == _LAST_LOAD), 0)
 
 
 def rejected_changes(spark: SparkSession, name: str) -> DataFrame:
-    """Changes of every load the status table has rejected so far."""
-    return _rejected_of(spark, current_version(spark, name))
-
-
-def _rejected_of(spark: SparkSession, version: StatusVersion) -> DataFrame:
-    path = f"{version.folder.rstrip('/')}/{REJECTED}"
-    if path_exists(spark, path):
-        return spark.read.schema(schemas.STATUS_UPDATES).parquet(path)
-    return spark.createDataFrame([], schemas.STATUS_UPDATES)  # no load rejected so far
-
-
-def create_status_table(spark: SparkSession, name: str, orders: DataFrame) -> None:
-    """A status table holding ``(order_id, order_status)`` of every order row."""
-    catalog.create_mutable_table(spark, name, schemas.STATUS_TABLE)
-    catalog.insert_rows(order_status_rows(orders), name)
-
-
-def apply_from_version(spark: SparkSession, name: str, base: StatusVersion,
-                       pending: DataFrame, batches: int) -> LoadRun | None:
-    """Apply ``pending`` loads to the rows of version ``base`` and publish the result.
-
-    The loads of one run commit together with one catalog update.
-    """
-    if pending.isEmpty():
-        return None
-    start = spark.read.schema(schemas.STATUS_TABLE).parquet(base.folder)
-    run = apply_loads(start, pending)
-    kept = _rejected_of(spark, base).where(F.col("batch_no") <= base.last_load)
-    if run.rejected_rows is not None:
-        kept = kept.unionByName(run.rejected_rows.select(*schemas.STATUS_UPDATES.fieldNames()))
-
-    def with_rejected(version: str) -> None:
-        kept.write.mode("errorifexists").parquet(f"{version}/{REJECTED}")
-
-    tag = f"load-{run.last_load:06d}-batches-{batches:09d}"
-    catalog.replace_rows(spark, name, run.table, tag=tag, before_switch=with_rejected)
-    return run
-
-
-def apply_pending_loads(spark: SparkSession, name: str, updates: DataFrame,
-                        up_to: int | None = None) -> LoadRun | None:
-    """Apply every load newer than the table's last one (up to ``up_to``).
-
-    A restart resumes at the next load and applies none twice.
-    """
-    base = current_version(spark, name)
-    pending = updates.where(F.col("batch_no") > base.last_load)
-    if up_to is not None:
-        pending = pending.where(F.col("batch_no") <= up_to)
-    return apply_from_version(spark, name, base, pending, base.batches)
+    """The changes of every load that a status table has rejected."""
+    return spark.table(f"{name}_rejected")
 
 
 # ---------------------------------------------------------------- jobs

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.functions import expressions as X
-from ledgerline.sources.writers import CSV_NULL_MARK
+from ledgerline.sources.writers import CSV_NULL_MARK, unescaped
 
 LAYOUTS = ("csv_header", "csv", "orc", "parquet")
 
@@ -24,22 +24,19 @@ class LayoutError(ValueError):
     """An unknown stored layout."""
 
 
-def _raw_reader(spark: SparkSession):
-    # Text exactly as stored: no trimming; a quoted field may hold commas.
-    return spark.read.options(
-        escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-        mode="PERMISSIVE",
-    )
-
-
 def scan_csv_raw(spark: SparkSession, path: str, n_columns: int) -> DataFrame:
     """Headerless CSV as text columns ``_c0 .. _c{n-1}``; a header line is data.
 
-    Missing or empty fields are null, fields past the n-th are dropped, blank
-    lines are skipped, and a trailing carriage return ends the line.
+    Missing or empty fields are null, fields past the n-th are dropped and blank
+    lines are skipped.  A line ends at its line feed, without a carriage return
+    before that; other carriage returns belong to their fields.  Text is kept as
+    stored, not trimmed; a quoted field may hold commas.
     """
     names = [f"_c{i}" for i in range(n_columns)]
-    return _raw_reader(spark).schema(schemas.text_schema(names)).csv(path)
+    lines = spark.read.text(path, lineSep="\n").select(X.drop_one_trailing_cr("value").alias("line"))
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
+    schema = ", ".join(f"{name} string" for name in names)
+    return lines.where(F.trim("line") != "").select(F.from_csv("line", schema, options).alias("f")).select("f.*")
 
 
 def scan_csv_header(spark: SparkSession, path: str) -> DataFrame:
@@ -98,21 +95,24 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def load_by_layout(spark: SparkSession, path: str, layout: str,
-                   schema: T.StructType = schemas.ITEMS) -> DataFrame:
+                   schema: T.StructType = schemas.ITEMS, escaped: bool = False) -> DataFrame:
     """One logical table from whichever stored layout is named.
 
     ``csv_header``: CSV with a header line, read as text; ``csv``: headerless
     CSV read by position; ``orc`` and ``parquet``: self-describing files.
-    Every layout returns ``schema``'s names and types.
+    Every layout returns ``schema``'s names and types.  ``escaped`` says that CSV
+    text has no line breaks but those of ``writers.escaped``; other CSV tables
+    with text are read a whole file at a time.
     """
     if layout in ("csv", "csv_header"):
         # An empty field is null and "" an empty text.  Only text can hold line
         # breaks; tables of numbers stay splittable.
-        has_text = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+        has_text = not escaped and any(isinstance(f.dataType, T.StringType) for f in schema.fields)
         reader = spark.read.options(escape='"', nullValue=CSV_NULL_MARK, multiLine=str(has_text).lower())
         if layout == "csv":
             reader = reader.schema(schemas.text_schema([f"_c{i}" for i in range(len(schema.fields))]))
         raw = reader.option("header", str(layout == "csv_header").lower()).csv(path)
+        raw = unescaped(raw) if escaped else raw
     elif layout == "orc":
         raw = spark.read.orc(path)
     elif layout == "parquet":

@@ -67,6 +67,32 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def escaped(df: DataFrame) -> DataFrame:
+    r"""Text with ``\n``, ``\r`` and ``\\`` for line breaks and backslashes.
+
+    A CSV record then takes one line, so that Spark can read a large file in
+    parts, and a carriage return survives.
+    """
+    def one_line(name: str):
+        text = F.replace(F.col(name), F.lit("\\"), F.lit("\\\\"))
+        text = F.replace(text, F.lit("\n"), F.lit("\\n"))
+        return F.replace(text, F.lit("\r"), F.lit("\\r")).alias(name)
+
+    return df.select(*[one_line(f.name) if isinstance(f.dataType, T.StringType) else f.name for f in df.schema.fields])
+
+
+def unescaped(df: DataFrame) -> DataFrame:
+    """What ``escaped`` was given."""
+    def breaks(part):
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    def whole(name: str):
+        parts = F.split(F.col(name), r"\\\\", -1)  # at escaped backslashes
+        return F.when(F.col(name).isNotNull(), F.array_join(F.transform(parts, breaks), "\\")).alias(name)
+
+    return df.select(*[whole(f.name) if isinstance(f.dataType, T.StringType) else f.name for f in df.schema.fields])
+
+
 def laid_out(df: DataFrame, *, files: int | None = None, max_files: int | None = None,
              sort_by: Sequence[str] | None = None) -> DataFrame:
     """Arrange a result's partitions for writing (see the module notes)."""

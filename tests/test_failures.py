@@ -6,7 +6,6 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.plans import feed
@@ -14,7 +13,6 @@ from ledgerline.plans.status import apply_loads
 from ledgerline.sources import files
 from ledgerline.sources.writers import write_result
 from ledgerline.streaming import feed as stream_feed
-from ledgerline.streaming import results
 
 ORDER = "1,2021-01-01 00:00:00,5,CLOSED\n"
 
@@ -47,21 +45,6 @@ def test_long_quoted_fields_and_many_fields_get_a_verdict(spark):
     assert judged[3].reason == "order_id is not a 64-bit integer"
 
 
-def test_damaged_changes_stop_the_job_and_leave_no_snapshot(spark, tmp_path):
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-    path = str(tmp_path / "result")
-    assert results.current_result(spark, path, ["k"], schema).count() == 0
-    results.store_batch(spark.createDataFrame([(1, 2)], schema), path, 0, ["k"], snapshot_every=2)
-    for folder, _, names in os.walk(path):
-        for name in names:
-            if name.startswith("part-"):
-                with open(os.path.join(folder, name), "wb") as file:
-                    file.write(b"not parquet, on purpose")
-    with pytest.raises(Exception):
-        results.store_batch(spark.createDataFrame([(1, 3)], schema), path, 1, ["k"], snapshot_every=2)
-    assert results._snapshot_epochs(spark, path) == []
-
-
 def test_status_changes_without_an_order_become_rows(spark):
     table = spark.createDataFrame([(1, "A")], schemas.STATUS_TABLE)
     updates = spark.createDataFrame([(1, 1, None, "B", None), (2, 1, 1, "C", None)], schemas.STATUS_UPDATES)

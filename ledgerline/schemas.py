@@ -66,6 +66,7 @@ ORDERS_TABLE = "retail_orders"
 ITEMS_TABLE = "order_items"
 STATUS_UPDATES_TABLE = "order_status_updates"
 FEED_LINES_TABLE = "order_feed_lines"
+TRACKING_TABLE = "order_tracking"
 
 # Statuses that mean an order was fulfilled.
 FULFILLED_STATUSES = ("COMPLETE", "CLOSED")

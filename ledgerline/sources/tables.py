@@ -34,3 +34,7 @@ def status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, schemas.FEED_LINES_TABLE)
+
+
+def tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, schemas.TRACKING_TABLE)

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("retail_orders", "order_items", "order_status_updates", "order_feed_lines")
+TABLES = ("retail_orders", "order_items", "order_status_updates", "order_feed_lines", "order_tracking")
 
 
 def data_root() -> str:

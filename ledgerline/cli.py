@@ -27,15 +27,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import schemas
-from ledgerline.plans import audits, feed, orders, outputs, revenue, tables
-from ledgerline.session import build_session, input_bytes, path_exists, scratch_dir, size_shuffles_for
+from ledgerline.plans import (
+    audits, feed, insights, orders, outputs, progress, refresh, revenue, sales, status, tables,
+)
+from ledgerline.session import build_session, input_bytes, matching_paths, scratch_dir, size_shuffles_for
 from ledgerline.sources import files
 from ledgerline.sources.tables import table_path
 from ledgerline.sources.writers import (
     FORMATS, OutputError, check_not_overlapping, data_files, read_result, write_result,
 )
+from ledgerline.streaming import feed as feed_stream
+from ledgerline.streaming import reports as streams
+from ledgerline.streaming import status as status_stream
 
-INPUTS = ("orders", "items", "updates", "feed")
+INPUTS = ("orders", "items", "updates", "feed", "tracking")
 _MONTH = re.compile(r"^\d{4}-(0[1-9]|1[0-2])$")
 
 
@@ -51,6 +56,9 @@ class JobArgs:
     items: str | None = None
     updates: str | None = None
     feed: str | None = None
+    tracking: str | None = None
+    checkpoint: str | None = None
+    escaped: bool = False
     format: str = "csv"
     layout: str = "parquet"
     orders_layout: str | None = None
@@ -64,11 +72,11 @@ class JobArgs:
 
 
 def _orders(spark: SparkSession, a: JobArgs) -> DataFrame:
-    return files.load_by_layout(spark, a.orders, a.orders_layout or a.layout, schemas.ORDERS)
+    return files.load_by_layout(spark, a.orders, a.orders_layout or a.layout, schemas.ORDERS, a.escaped)
 
 
 def _items(spark: SparkSession, a: JobArgs) -> DataFrame:
-    return files.load_by_layout(spark, a.items, a.items_layout or a.layout, schemas.ITEMS)
+    return files.load_by_layout(spark, a.items, a.items_layout or a.layout, schemas.ITEMS, a.escaped)
 
 
 def _updates(spark: SparkSession, a: JobArgs) -> DataFrame:
@@ -76,7 +84,7 @@ def _updates(spark: SparkSession, a: JobArgs) -> DataFrame:
 
 
 def _write(df: DataFrame, a: JobArgs, **kw) -> dict:
-    inputs = [p for p in (a.orders, a.items, a.updates, a.feed) if p]
+    inputs = [getattr(a, n) for n in INPUTS if getattr(a, n)]
     kw.setdefault("mode", "overwrite")
     fmt = kw.pop("fmt", a.format)
     if a.files:
@@ -171,12 +179,44 @@ def _feed(spark, a):
 def _status_loads(spark, a):
     tables.prepare_database(spark, a.database)
     name = f"{a.database}.order_status"
-    if not spark.catalog.tableExists(name):
-        tables.create_status_table(spark, name, _orders(spark, a))
-    run = tables.apply_pending_loads(spark, name, _updates(spark, a))
+    run = tables.refresh_status_table(spark, name, _orders(spark, a), _updates(spark, a))
     tables.rejected_changes(spark, name).write.mode("overwrite").parquet(a.target)
-    return {"table": name, "applied": run.applied if run else [],
-            "rejected": run.rejected if run else [], "rejected_changes": a.target}
+    return {"table": name, "applied": run.applied, "rejected": run.rejected, "rejected_changes": a.target}
+
+
+def _import(spark, a):
+    tables.prepare_database(spark, a.database)
+    names = refresh.import_tables(spark, a.orders, a.orders_layout or a.layout, a.items, a.items_layout or a.layout, a.database)
+    _write(spark.table(names[0]).groupBy("order_status").count(), a, max_files=1)
+    return {"tables": names, "orders_by_status": a.target}
+
+
+def _nightly(spark, a):
+    rows = refresh.refresh_revenue(_orders(spark, a), _items(spark, a), _updates(spark, a), spark.read.parquet(a.feed), a.target)
+    return {"target": a.target, "rows": rows.count()}
+
+
+def _report(report, *inputs, **rules):
+    """A job that writes a report over the named inputs."""
+    read = {"orders": _orders, "items": _items, "updates": _updates, "tracking": lambda spark, a: spark.read.parquet(a.tracking)}
+    return lambda spark, a: _write(report(*[read[name](spark, a) for name in inputs]), a, **rules)
+
+
+def _stream(keep, folder, *fixed):
+    """A job that takes in what has arrived in an input folder and keeps its report under the target."""
+    def run(spark, a):
+        query = keep(spark, getattr(a, folder), *[_orders(spark, a) for _ in fixed], a.target, a.checkpoint)
+        query.awaitTermination()
+        return {"target": a.target, "checkpoint": a.checkpoint}
+
+    return run
+
+
+def _stream_status(spark, a):
+    tables.prepare_database(spark, a.database)
+    name = f"{a.database}.order_status_stream"
+    run = status_stream.keep_status_table(spark, a.updates, _orders(spark, a), name, a.target, a.checkpoint)
+    return {"table": name, "changes": a.target, "applied": run.applied, "rejected": run.rejected}
 
 
 def _upsert(spark, a):
@@ -215,6 +255,30 @@ JOBS: dict[str, Job] = {
     "status_loads": Job(("orders", "updates"), _status_loads,
                         "apply pending status loads to the status table"),
     "table_upsert": Job(("orders", "updates"), _upsert, "merge load 1 into a status table"),
+    "nightly_revenue_refresh": Job(("orders", "items", "updates", "feed"), _nightly, "orders and lines brought up to date, then revenue"),
+    "import_tables": Job(("orders", "items"), _import, "typed tables from files of mixed layouts"),
+    "revenue_by_day": Job(("orders", "items"), _report(insights.revenue_by_day, "orders", "items", mode="errorifexists"), "revenue per calendar day"),
+    "product_revenue_rank": Job(("orders", "items"), _report(insights.product_revenue_rank, "orders", "items"), "products ranked by month"),
+    "products_bought_together": Job(("items",), _report(insights.products_bought_together, "items"), "orders that hold each pair of products"),
+    "frequent_product_sets": Job(("items",), _report(sales.frequent_product_sets, "items"), "product sets often bought in one order"),
+    "fulfilment_time": Job(("orders", "updates"), _report(insights.fulfilment_time, "orders", "updates"), "days until orders are fulfilled"),
+    "conflicting_deliveries": Job(("orders", "items"), _report(insights.conflicting_deliveries, "orders", "items"), "ids delivered with differing values"),
+    "order_status_history": Job(("orders", "updates"), _report(status.order_status_history, "orders", "updates"), "each order's statuses by load"),
+    "revenue_subtotals": Job(("orders", "items"), _report(sales.revenue_subtotals, "orders", "items"), "revenue with every subtotal"),
+    "product_price_periods": Job(("orders", "items"), _report(sales.product_price_periods, "orders", "items"), "periods of unchanged prices"),
+    "unusual_sales_days": Job(("orders", "items"), _report(sales.unusual_sales_days, "orders", "items"), "days of unusual sales"),
+    "month_end_order_book": Job(("orders", "items", "updates"), _report(progress.month_end_order_book, "orders", "items", "updates"),
+                                "orders in each status at month ends"),
+    "order_status_paths": Job(("tracking",), _report(progress.order_status_paths, "tracking"), "ways of orders through their statuses"),
+    "status_transitions": Job(("tracking",), _report(progress.status_transitions, "tracking"), "how often and how fast statuses change"),
+    "streaming_revenue_by_date": Job(("items", "orders", "checkpoint"), _stream(streams.keep_revenue_by_date, "items", "orders"),
+                                     "revenue kept current from arriving lines"),
+    "streaming_order_count_by_date": Job(("orders", "checkpoint"), _stream(streams.keep_order_count_by_date, "orders"),
+                                         "order counts kept current from arriving orders"),
+    "streaming_daily_product_revenue": Job(("items", "orders", "checkpoint"), _stream(streams.keep_daily_product_revenue, "items", "orders"),
+                                           "product revenue kept current from arriving lines"),
+    "streaming_status_loads": Job(("orders", "updates", "checkpoint"), _stream_status, "status table kept current from arriving loads"),
+    "streaming_feed_ingest": Job(("feed", "checkpoint"), _stream(feed_stream.keep_ingesting, "feed"), "feed files taken in as they appear"),
 }
 
 
@@ -238,6 +302,8 @@ def parse(argv: list[str]) -> JobArgs:
     p.add_argument("--days-back", dest="days_back", type=int, default=1)
     p.add_argument("--month", help="yyyy-MM, for monthly_order_lines")
     p.add_argument("--database", default=tables.DATABASE)
+    p.add_argument("--checkpoint", help="folder where a streaming job records its progress")
+    p.add_argument("--escaped", action="store_true", help="CSV inputs have \\n and \\r for line breaks in text")
     ns = p.parse_args(argv)
     try:
         as_of = dt.date.fromisoformat(ns.as_of) if ns.as_of else None
@@ -247,7 +313,7 @@ def parse(argv: list[str]) -> JobArgs:
                    updates=ns.updates, feed=ns.feed, format=ns.format.lower(),
                    layout=ns.layout, as_of=as_of, days_back=ns.days_back, month=ns.month,
                    database=ns.database, orders_layout=ns.orders_layout, items_layout=ns.items_layout,
-                   files=ns.files)
+                   files=ns.files, tracking=ns.tracking, checkpoint=ns.checkpoint, escaped=ns.escaped)
 
 
 def check_request(a: JobArgs) -> Job:
@@ -283,8 +349,10 @@ def validate(spark: SparkSession, a: JobArgs) -> Job:
     """Reject a request before any work starts, including missing inputs."""
     job = check_request(a)
     for name in job.needs:
+        if name == "checkpoint":
+            continue  # made by the first run
         path = getattr(a, name)
-        if not path_exists(spark, path):
+        if not matching_paths(spark, path):
             raise JobError(f"--{name} path does not exist: {path}")
     return job
 
@@ -298,7 +366,7 @@ def run_job(spark: SparkSession, argv: list[str], size_shuffles: bool = False) -
     args = parse(argv)
     job = validate(spark, args)
     if size_shuffles:
-        paths = [getattr(args, n) for n in job.needs]
+        paths = [p for n in job.needs if n != "checkpoint" for p in matching_paths(spark, getattr(args, n))]
         size_shuffles_for(spark, input_bytes(spark, paths))
     return {"job": args.job, **job.run(spark, args)}
 
@@ -333,16 +401,20 @@ def run_job_runner(spark: SparkSession, data_dir: str) -> DataFrame:
         "items": table_path(data_dir, schemas.ITEMS_TABLE),
         "updates": table_path(data_dir, schemas.STATUS_UPDATES_TABLE),
         "feed": table_path(data_dir, schemas.FEED_LINES_TABLE),
+        "tracking": table_path(data_dir, schemas.TRACKING_TABLE),
     }
     database = tables.prepare_database(spark, tables.DATABASE, scratch_dir(spark, "warehouse"))
     rows = []
     for name, job in JOBS.items():
-        if name == "csv_copy":
-            continue  # reads CSV files, not tables
+        if name in ("csv_copy", "streaming_feed_ingest"):
+            continue  # these read CSV files, not tables
         argv = [name, "--target", scratch_dir(spark, name), "--month", "2022-03",
                 "--as-of", "2022-03-15", "--database", database]
         for needed in job.needs:
-            argv += [f"--{needed}", paths[needed]]
+            if needed == "checkpoint":
+                argv += ["--checkpoint", scratch_dir(spark, "checkpoint")]
+            else:  # a stream wants a folder or a pattern, though the table may be one file
+                argv += [f"--{needed}", paths[needed] + ("*" if "checkpoint" in job.needs else "")]
         outcome = run_job(spark, argv)
         rows.append((name, json.dumps(outcome, default=str, sort_keys=True)))
     return spark.createDataFrame(rows, "job string, outcome string")

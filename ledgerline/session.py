@@ -61,6 +61,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path or a pattern such as ``in/*.parquet`` names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [pattern] if fs.exists(p) else [s.getPath().toString() for s in fs.globStatus(p) or []]
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier such as ``orders_5f3a...``."""
     return f"{prefix}_{uuid.uuid4().hex[:16]}"

@@ -9,6 +9,8 @@ it again, so a stage that fails can start over from there.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,20 @@ from ledgerline.session import scratch_dir
 
 #: Documents below this quality score are rejected.
 LEAST_QUALITY = 0.3
+#: Python tasks are sent so many bytes of documents at a time, or a single longer one.
+BATCH_BYTES = 4 << 20
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """The stage with the session's Arrow batches bounded, so that long texts don't fill the executors' memory."""
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        return stage(spark, docs, sf_dir)
+
+    return bounded
 
 
 def packed(docs: DataFrame) -> DataFrame:
@@ -33,6 +49,7 @@ def unpacked(docs: DataFrame, columns: list[str], *more: str) -> DataFrame:
     return docs.select(*["text" if c == "text" else F.col("rest")[c].alias(c) for c in columns if c not in more], *more)
 
 
+@in_small_batches
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the line classifier, fitted on ``labels``, rejects.
 
@@ -43,6 +60,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return unpacked(quality.score(packed(docs), model).where(F.col("score") >= LEAST_QUALITY), docs.columns)
 
 
+@in_small_batches
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave one document of each group of near duplicates, that of the smallest id.
 
@@ -61,6 +79,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return numbered.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
+@in_small_batches
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages that occur in several places out of the texts.
 
@@ -75,6 +94,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return unpacked(left, docs.columns)
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents, some repeatedly, until each source has its share of words.
 
@@ -85,6 +105,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return unpacked(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs.columns)
 
 
+@in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text; ``text`` is what the ids decode to, empty for a null one.
 

@@ -38,7 +38,7 @@ SPLIT_PATTERN = (
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
 #: Distinct words that a task keeps before it starts a new list; bounds its memory.
-WORDS_KEPT = 250_000
+WORDS_KEPT = 600_000
 #: Words of more bytes are merged before, as the fold's cost grows with the square of the length.
 LONG_WORD = 256
 _RANK_BUCKETS = 1 << 16

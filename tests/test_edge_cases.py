@@ -154,3 +154,10 @@ def test_an_empty_window_reads_no_lines(small):
     assert revenue.recent_revenue(o, i, dt.date(2001, 1, 1)).count() == 0
     assert revenue.recent_revenue_broadcast(o, i, dt.date(2001, 1, 1)).count() == 0
     assert orders.monthly_order_lines(o, i, "2001-01").count() == 0
+
+
+def test_title_case_of_ligatures_begins_with_one_capital(spark):
+    from ledgerline.functions import expressions as X
+
+    df = spark.createDataFrame([("\ufb01nished ORDER",)], "s string")
+    assert df.select(X.title_case("s")).first()[0] == "Finished Order"

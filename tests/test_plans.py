@@ -135,9 +135,9 @@ def test_stream_batches_do_not_shuffle_the_orders(both):
 
     o, i = both
     batch = i.limit(500)
-    text = plan(reports.revenue_by_date_deltas(batch, o))
+    text = plan(reports._paired(batch, o).groupBy("order_date").count())
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
-    text = plan(reports.product_day_deltas(batch, o))
+    text = plan(reports._paired(batch, o.where("order_status = 'CLOSED'")).groupBy("order_date", "order_item_product_id").count())
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 

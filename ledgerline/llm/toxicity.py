@@ -6,10 +6,11 @@ therefore estimated with the share of toxic documents (the class prior): the
 unlabelled texts' cost of being called toxic, less the prior's part of it, and
 never below zero, which keeps the fit from running after noise.
 
-A document is the set of its words and word beginnings.  Only those that occur
-among the toxic examples far more often than elsewhere take part; they are
-found, and their weights fitted, by numpy on bounded samples.  Scoring reads
-each document once, without a shuffle.
+A document is the set of its words and word beginnings, and of those that it
+repeats: a stem used once may be chance where the same stem in several words is
+abuse.  Only features that occur among the toxic examples far more often than
+elsewhere take part; they are found, and their weights fitted, by numpy on bounded
+samples.  Scoring reads each document once, without a shuffle.
 """
 
 from __future__ import annotations
@@ -34,7 +35,10 @@ UNLABELLED_DOCUMENTS = 6_000
 
 #: Bytes of the word beginnings that count as features of their own.
 BEGINNINGS = (4, 5, 6)
+#: Places in a text from which a word or beginning counts as repeated.
+REPEATED = 2
 _TABLE_BITS = 22
+_TABLE = 1 << _TABLE_BITS
 
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[ord("a") : ord("z") + 1] = True
@@ -58,6 +62,14 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return (np.concatenate(found) >> np.uint64(64 - _TABLE_BITS)).astype(np.uint32), np.concatenate(of)
 
 
+def with_repeats(numbers: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct features; repeated ones come a second time, with ``_TABLE`` added to their number."""
+    once, places = np.unique(text.astype(np.int64) << _TABLE_BITS | numbers, return_counts=True)
+    often = once[places >= REPEATED]
+    both = np.concatenate([once, often])
+    return (both & (_TABLE - 1)) + np.repeat([0, _TABLE], [len(once), len(often)]), both >> _TABLE_BITS
+
+
 @dataclass
 class ToxicModel:
     """A weight for each chosen feature number, and the bias."""
@@ -69,7 +81,7 @@ class ToxicModel:
 
 def _telling(toxic: list[np.ndarray], other: list[np.ndarray], least: float = 12.0) -> np.ndarray:
     """Features of at least 3 toxic examples whose excess there has this log likelihood ratio or more."""
-    size = 1 << _TABLE_BITS
+    size = 2 * _TABLE
     a = np.bincount(np.concatenate(toxic), minlength=size)
     candidates = np.flatnonzero(a >= 3)
     a = a[candidates].astype(float)
@@ -86,6 +98,19 @@ def _telling(toxic: list[np.ndarray], other: list[np.ndarray], least: float = 12
     return candidates[(ratio >= least) & (p >= 3 * q)]
 
 
+def risk(p: np.ndarray, positive: np.ndarray, prior: float) -> tuple[float, np.ndarray]:
+    """The non-negative risk of calling examples toxic with probabilities ``p``, and its slope in each one's log-odds.
+
+    The sigmoid loss is 1 - p for a toxic example and p for a harmless one.  What
+    harmless examples cost is the unlabelled ones' cost less the toxic share of it.
+    """
+    harmless = (p[~positive].mean() if not positive.all() else 0.0) - prior * p[positive].mean()
+    push = np.where(positive, -prior / positive.sum(), 0.0)
+    if harmless >= 0:
+        push += np.where(positive, -prior / positive.sum(), 1 / max((~positive).sum(), 1))
+    return prior * (1 - p[positive]).mean() + max(harmless, 0.0), push * p * (1 - p)
+
+
 def fit_weights(toxic: list[np.ndarray], other: list[np.ndarray], prior: float, steps: int = 400) -> ToxicModel:
     """Minimise the non-negative risk of positive and unlabelled examples by Adam.
 
@@ -105,13 +130,7 @@ def fit_weights(toxic: list[np.ndarray], other: list[np.ndarray], prior: float,
     theta[:-1], theta[-1] = 1.0, -1.0
     for i in range(1, steps + 1):
         p = 1 / (1 + np.exp(-np.clip(theta[-1] + np.bincount(of, theta[:-1][at], len(examples)), -40, 40)))
-        # The sigmoid loss: 1 - p for calling an example toxic, p for calling it harmless.
-        harmless = p[~positive].mean() - prior * p[positive].mean()
-        slope = p * (1 - p)
-        push = np.where(positive, -prior / len(toxic), 0.0)
-        if harmless >= 0:
-            push += np.where(positive, -prior / len(toxic), 1 / max(len(other), 1))
-        push *= slope
+        _, push = risk(p, positive, prior)
         gradient = np.append(np.bincount(at, push[of], len(numbers)), push.sum()) + 1e-5 * theta
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         theta -= 0.05 * (m / (1 - 0.9**i)) / (np.sqrt(v / (1 - 0.99**i)) + 1e-8)
@@ -122,23 +141,24 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_toxic: in
         most_unlabelled: int = UNLABELLED_DOCUMENTS) -> ToxicModel | None:
     """Learn from at most so many toxic and unlabelled documents; null without toxic ones.
 
-    ``docs`` without a toxic label count as unlabelled.  The prior is the toxic
-    share of ``labels``.
+    The unlabelled ones are drawn from all of ``docs``, whatever their labels, so
+    that the share of toxic documents among them is the prior, which is the toxic
+    share of ``labels``.  A toxic document may be drawn on both sides.
     """
     known = labelled(labels, label)
     prior = known.agg(F.avg("label")).first()[0]
     if not prior:
         return None
     toxic = some(known.where("label = 1"), most_toxic).select("doc_id", F.lit(1).alias("toxic"))
-    others = docs.select("doc_id").where("doc_id is not null").join(known.where("label = 1"), "doc_id", "left_anti")
-    chosen = toxic.unionByName(some(others, most_unlabelled).select("doc_id", F.lit(0).alias("toxic")))
+    every = docs.select("doc_id").where("doc_id is not null")
+    chosen = toxic.unionByName(some(every, most_unlabelled).select("doc_id", F.lit(0).alias("toxic")))
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                numbers, _ = text_features(*flat(batch.column("text").slice(i, 1)))
+                numbers, _ = with_repeats(*text_features(*flat(batch.column("text").slice(i, 1))))
                 yield pa.RecordBatch.from_pydict({
-                    "toxic": batch.column("toxic").slice(i, 1), "numbers": [np.unique(numbers).tobytes()]})
+                    "toxic": batch.column("toxic").slice(i, 1), "numbers": [numbers.astype(np.uint32).tobytes()]})
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(
         features, "toxic int, numbers binary").collect()
@@ -158,18 +178,18 @@ def score(docs: DataFrame, model: ToxicModel | None) -> DataFrame:
     out = to_arrow_schema(schema)
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = np.zeros(1 << _TABLE_BITS, np.int32)
+        weight, telling = np.zeros(2 * _TABLE, np.float32), np.zeros(_TABLE, bool)
         if model:
-            place[model.numbers] = np.arange(1, len(model.numbers) + 1)
+            weight[model.numbers] = model.weights
+            telling[model.numbers % _TABLE] = True
         for batch in batches:
             for block in in_blocks(batch, "text"):
                 found = np.zeros(len(block))
                 if model:
                     numbers, of = text_features(*flat(block.column("text")))
-                    at = place[numbers]
-                    at, of = at[at > 0].astype(np.int64) - 1, of[at > 0]
-                    once = np.unique(of * len(model.numbers) + at)
-                    total = np.bincount(once // max(len(model.numbers), 1), model.weights[once % max(len(model.numbers), 1)], len(block))
+                    known = telling[numbers]
+                    numbers, of = with_repeats(numbers[known], of[known])
+                    total = np.bincount(of, weight[numbers], len(block))
                     found = 1 / (1 + np.exp(-np.clip(total + model.bias, -40, 40)))
                 yield pa.RecordBatch.from_arrays([*block.columns, pa.array(found)], schema=out)
 

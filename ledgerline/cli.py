@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import schemas
 from ledgerline.plans import (
-    audits, feed, insights, orders, outputs, progress, refresh, revenue, sales, status, tables,
+    audits, documents, feed, insights, orders, outputs, progress, refresh, revenue, sales, status, tables,
 )
 from ledgerline.session import build_session, input_bytes, matching_paths, scratch_dir, size_shuffles_for
 from ledgerline.sources import files
@@ -196,6 +196,11 @@ def _nightly(spark, a):
     return {"target": a.target, "rows": rows.count()}
 
 
+def _documents(spark, a):
+    rows = documents.write_order_documents(_orders(spark, a), _items(spark, a), a.target)
+    return {"target": a.target, "rows": rows.count()}
+
+
 def _report(report, *inputs, **rules):
     """A job that writes a report over the named inputs."""
     read = {"orders": _orders, "items": _items, "updates": _updates, "tracking": lambda spark, a: spark.read.parquet(a.tracking)}
@@ -256,6 +261,9 @@ JOBS: dict[str, Job] = {
                         "apply pending status loads to the status table"),
     "table_upsert": Job(("orders", "updates"), _upsert, "merge load 1 into a status table"),
     "nightly_revenue_refresh": Job(("orders", "items", "updates", "feed"), _nightly, "orders and lines brought up to date, then revenue"),
+    "revenue_restatements": Job(("orders", "items", "updates"), _report(refresh.revenue_restatements, "orders", "items", "updates"),
+                                "revenue figures that status loads changed"),
+    "order_documents": Job(("orders", "items"), _documents, "orders with their lines as JSON, a folder for each month"),
     "import_tables": Job(("orders", "items"), _import, "typed tables from files of mixed layouts"),
     "revenue_by_day": Job(("orders", "items"), _report(insights.revenue_by_day, "orders", "items", mode="errorifexists"), "revenue per calendar day"),
     "product_revenue_rank": Job(("orders", "items"), _report(insights.product_revenue_rank, "orders", "items"), "products ranked by month"),

@@ -114,8 +114,8 @@ def laid_out(df: DataFrame, *, files: int | None = None, max_files: int | None =
 def write_result(df: DataFrame, path: str, fmt: str = "csv", *, mode: str = "errorifexists",
                  header: bool = False, files: int | None = None,
                  max_files: int | None = None, sort_by: Sequence[str] | None = None,
-                 inputs: Sequence[str] = ()) -> None:
-    """Write ``df`` to ``path``.
+                 inputs: Sequence[str] = (), folders_by: Sequence[str] = ()) -> None:
+    """Write ``df`` to ``path``, in one folder for each value of the columns ``folders_by``.
 
     ``mode='errorifexists'`` fails, writing nothing, when the folder exists;
     ``'overwrite'`` replaces the folder's whole contents.  CSV keeps every
@@ -140,7 +140,7 @@ def write_result(df: DataFrame, path: str, fmt: str = "csv", *, mode: str = "err
         writer = out.write.options(timestampNTZFormat=_JSON_TIME, ignoreNullFields="false")
     else:
         writer = out.write
-    writer.mode(mode).format(fmt).save(path)
+    writer.mode(mode).format(fmt).partitionBy(*folders_by).save(path)
 
 
 def read_result(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None,

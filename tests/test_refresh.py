@@ -69,6 +69,35 @@ def test_nightly_revenue_equals_its_plain_rules(spark):
         assert spark.read.parquet(f"{target}/rejected_changes").select("batch_no").distinct().count() > 0
 
 
+def made_up_shop(rng: random.Random) -> tuple[list[tuple], list[tuple], list[tuple]]:
+    """Orders, lines and loads with repeated ids, orders that loads insert, nulls, and loads that are rejected."""
+    status = ["COMPLETE", "CLOSED", "PENDING", "complete", None]
+    orders = [(rng.choice([*range(12), None]), rng.choice([*DAYS, None]), 5, rng.choice(status)) for _ in range(30)]
+    money = [decimal.Decimal("1.0050"), decimal.Decimal("2.5000"), decimal.Decimal("0.0000"), None]
+    lines = [(i, rng.choice([*range(18), None]), rng.choice([1, 2, None]), 1, rng.choice(money), None) for i in range(60)]
+    updates = [(i, rng.randrange(1, 12), rng.choice([*range(18), None]), rng.choice(status), DAYS[0]) for i in range(30)]
+    return orders, lines, updates
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_restatements_equal_the_differences_of_reports(spark, seed):
+    orders, lines, updates = made_up_shop(random.Random(seed))
+    expected, before = set(), plain_revenue(orders, lines, [])
+    before = {k[:2]: k[2] for k in before}
+    for n in sorted({u[1] for u in updates}):
+        after = {k[:2]: k[2] for k in plain_revenue(orders, lines, [u for u in updates if u[1] <= n])}
+        expected |= {(n, *k, before.get(k), after.get(k)) for k in {*before, *after} if before.get(k) != after.get(k)}
+        before = after
+    assert expected
+    for times in (1, 2):  # delivering orders and lines again changes nothing
+        got = refresh.revenue_restatements(spark.createDataFrame(orders * times, schemas.ORDERS), spark.createDataFrame(lines * times, schemas.ITEMS),
+                                           spark.createDataFrame(updates, schemas.STATUS_UPDATES))
+        rows = list(map(tuple, got.collect()))
+        assert set(rows) == expected and len(rows) == len(expected)
+    empty = refresh.revenue_restatements(*[spark.createDataFrame([], s) for s in (schemas.ORDERS, schemas.ITEMS, schemas.STATUS_UPDATES)])
+    assert empty.count() == 0 and [t for _, t in empty.dtypes] == ["int", "timestamp_ntz", "bigint", "decimal(26,2)", "decimal(26,2)"]
+
+
 @pytest.mark.parametrize("orders_layout, items_layout", [("csv_header", "csv"), ("csv", "orc"), ("orc", "csv_header")])
 def test_tables_from_mixed_layouts_keep_every_character(spark, data_dir, orders_layout, items_layout):
     texts = [None, "", " ", "a,b", 'say "so"', "two\nlines", "a\rb\r\n", "\\", "\\n", "\\\\n\n\\", "\t tab ", "#x", "é ﬁ   \u0085", '"', "COMPLETE"]

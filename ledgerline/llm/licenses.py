@@ -6,7 +6,9 @@ notices: a run of words matches if it holds at least ``threshold`` of a notice's
 distinct words, among them those that name the license, and is hardly longer than
 the notice.  Line breaks don't matter, as most notices are wrapped.  Every match
 holds one of a few words of its notice, the rarest ones or a naming one, so only
-the surroundings of these words are compared.
+the surroundings of these words are compared.  A match is found from its rarest
+word, so enough of its other words must come after that one in order of rarity.
+Long texts are looked through in pieces that overlap by the longest notice.
 
 Everything is built from Spark's own functions.
 """
@@ -43,6 +45,10 @@ NOTICES = [
 ]
 
 
+#: Words of a text that are looked through at once.
+PIECE = 1_024
+
+
 def words_of(text: Column) -> Column:
     """The text's words, A-Z in lower case; none for null."""
     lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
@@ -72,7 +78,7 @@ def notice_matches(texts: DataFrame, notices: Sequence[tuple[str, str, str]], th
 
     ``texts`` has a column ``words``; its other columns stay.  A notice of n words
     must stand within n / ``threshold`` words, rounded up.  A place may be
-    returned several times.  The driver gets a count for each word of the notices.
+    returned several times, equal places of a piece of text once.  The driver gets a count for each word of the notices.
     """
     spark = texts.sparkSession
     vocabulary = sorted({word for text, _, _ in notices for word in text.split(" ")})
@@ -85,18 +91,29 @@ def notice_matches(texts: DataFrame, notices: Sequence[tuple[str, str, str]], th
         least = math.ceil(threshold * len(own) - 1e-9)
         span = math.ceil(len(text.split(" ")) / threshold - 1e-9)
         needed = [w for w in own if w in names.split(" ")]
-        index += [(word, label, own, needed, least, span) for word in needed[:1] or own[: len(own) - least + 1]]
+        first = [(needed[0], own)] if needed else [(own[i], own[i:]) for i in range(len(own) - least + 1)]
+        index += [(word, label, own, rest, needed, least, span) for word, rest in first]
     rare, longest = sorted({x[0] for x in index}), max(x[-1] for x in index)
-    index = spark.createDataFrame(index, "word string, label string, own array<string>, needed array<string>, least int, span int")
+    index = spark.createDataFrame(index, "word string, label string, own array<string>, rest array<string>, needed array<string>, least int, span int")
+
+    def piece(start: Column) -> Column:
+        """The words from ``start`` on with the longest span around them, and where ``start`` is among these."""
+        lead = F.least(start, F.lit(longest - 1))
+        return F.struct(lead.alias("lead"), F.slice("words", start - lead + 1, lead + PIECE + longest - 1).alias("words"))
+
+    has_rare = F.arrays_overlap("words", F.lit(rare))
+    pieces = F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.lit(PIECE)), piece)
+    texts = texts.where(has_rare).withColumn("piece", F.explode(pieces)).drop("words").select("*", "piece.*").drop("piece")
 
     # The words up to the longest span before and after each rare word; ``at`` is its number among them.
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).isin(rare))
+    last = F.least(F.col("lead") + PIECE, F.size("words")) - 1
+    places = F.filter(F.sequence("lead", last), lambda i: F.get("words", i).isin(rare))
     around = F.transform(places, lambda i: F.struct(
         F.get("words", i).alias("word"), F.least(i, F.lit(longest - 1)).alias("at"),
         F.slice("words", F.greatest(i - longest + 2, F.lit(1)), F.lit(2 * longest - 1)).alias("around")))
-    near = texts.where(F.arrays_overlap("words", F.lit(rare))).withColumn("place", F.explode(around)).drop("words")
+    near = texts.where(has_rare).withColumn("place", F.explode(F.array_distinct(around))).drop("words", "lead")
     near = near.select("*", "place.*").drop("place").join(F.broadcast(index), "word").where(
-        F.size(F.array_intersect("around", "own")) >= F.col("least"))
+        F.size(F.array_intersect("around", "rest")) >= F.col("least"))
 
     def shared(start: Column) -> Column:
         run = F.slice("around", start + 1, F.col("span"))
@@ -105,7 +122,7 @@ def notice_matches(texts: DataFrame, notices: Sequence[tuple[str, str, str]], th
     starts = F.sequence(F.greatest(F.col("at") - F.col("span") + 1, F.lit(0)), "at")
     near = near.withColumn("shared", F.array_max(F.transform(starts, shared))).where("shared >= least")
     return near.withColumn("share", F.col("shared") / F.size("own")).drop(
-        "word", "at", "around", "own", "needed", "least", "span", "shared")
+        "word", "at", "around", "own", "rest", "needed", "least", "span", "shared")
 
 
 def scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Sequence[tuple[str, str, str]] = tuple(NOTICES),

@@ -104,6 +104,11 @@ def test_lines_are_totalled_per_order_before_the_join(both):
     assert "partial_sum(order_item_subtotal" in below
 
 
+def test_revenue_by_order_needs_no_join_and_no_sort(both):
+    text = plan(revenue.revenue_by_order(*both))
+    assert "Join" not in text and "Sort" not in text and text.count("Exchange hashpartitioning") == 1
+
+
 def test_sort_on_a_coarse_key_gets_a_splittable_tie_breaker(both):
     from ledgerline.operators import sorts
 

@@ -1,32 +1,27 @@
 """Byte-level BPE: text to token ids and back, by ranked merges.
 
 A text is first cut into words by the tokenizer's split pattern.  Most words
-repeat, so each task hands on every distinct word only once; Spark's
-higher-order functions then merge its bytes, always the adjacent pair of lowest
-rank first, with the ranks as a literal in the plan.  The texts travel behind
-their words, in the same task, as word numbers, and take over the words' ids.
-Nothing is shuffled, and a lost task repeats only its own rows.
+repeat, so each task merges the bytes of every distinct piece of text only once,
+always the adjacent pair of lowest rank first, and the texts take over the
+pieces' ids.  Nothing is shuffled, and a lost task repeats only its own rows.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
-import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
-from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.pieces import PIECES_KEPT, KnownPieces, cut_points, distinct_pieces, gathered
+from ledgerline.llm.pieces import KnownPieces, cut_points, distinct_pieces, gathered
 from ledgerline.llm.text import flat, in_blocks
 from ledgerline.session import spread_for_cpu
 
@@ -37,13 +32,6 @@ SPLIT_PATTERN = (
 )
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
-#: Distinct words that a task keeps before it starts a new list; bounds its memory.
-WORDS_KEPT = 400_000
-#: Words of more bytes are merged before, as the fold's cost grows with the square of the length.
-LONG_WORD = 256
-_RANK_BUCKETS = 1 << 16
-_NO_RANK = (1 << 31) - 1
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The pieces and ranks of a vocabulary file: base64 piece, space, rank."""
@@ -54,7 +42,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def merged_pieces(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """The tokens of one word, its adjacent pairs queued by rank.
 
-    The cost grows in proportion to the word's length, unlike that of ``merged``.
+    The lowest-ranked adjacent pair merges first, the leftmost of equals.  The
+    cost hardly grows faster than the word's length.
     """
     ends = list(range(1, len(word) + 1))  # by start; 0 once merged into the token before
     before = list(range(-1, len(word) - 1))
@@ -82,43 +71,19 @@ def merged_pieces(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return [word[start:end] for start, end in enumerate(ends) if end]
 
 
-class _Words:
-    """Numbers for the distinct words of a task, and which words each piece of text has."""
+def known_pieces(ranks: dict[bytes, int]) -> KnownPieces:
+    """The ids of pieces of text, each distinct piece merged once."""
 
-    def __init__(self) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.pieces = KnownPieces(self._split)
+    def ids(word: bytes) -> list[int]:
+        whole = ranks.get(word)
+        return [ranks[token] for token in merged_pieces(word, ranks)] if whole is None else [whole]
 
-    def _split(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = [list(map(str.encode, _SPLIT.findall(piece.decode()))) for piece in pieces]
+    def tokenize(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        found = [[i for word in _SPLIT.findall(piece.decode()) for i in ids(word.encode())] for piece in pieces]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((self.numbers.setdefault(w, len(self.numbers)) for x in found for w in x), np.uint32, int(lengths.sum())), lengths
+        return np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum())), lengths
 
-    def full(self) -> bool:
-        return len(self.numbers) > WORDS_KEPT or len(self.pieces.numbers) >= PIECES_KEPT
-
-
-def _number_words(batches: Iterable[pa.RecordBatch], schema: pa.Schema, ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """New distinct words as rows, then the texts that hold them as word numbers.
-
-    Very long words come merged already.
-    """
-    words, part = _Words(), 0
-    for batch in batches:
-        for block in in_blocks(batch, "text"):
-            if words.full():
-                words, part = _Words(), part + 1
-            data, offsets = flat(block.column("text"))
-            cuts, known = cut_points(data, offsets), len(words.numbers)
-            coded, bounds = words.pieces.ids(data, offsets, cuts, *distinct_pieces(data, cuts))
-            for some in batched(islice(words.numbers, known, None), 10_000):
-                spelled = [w.hex(" ").split(" ") if len(w) <= LONG_WORD else [t.hex() for t in merged_pieces(w, ranks)] for w in some]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(len(some), schema.field("row").type), pa.array([part] * len(some), pa.int32()),
-                     pa.array(spelled, schema.field("word").type), pa.nulls(len(some), pa.binary())], schema=schema)
-            yield pa.RecordBatch.from_arrays(
-                [block.column("row"), pa.array([part] * len(block), pa.int32()),
-                 pa.nulls(len(block), schema.field("word").type), _binaries(coded, bounds)], schema=schema)
+    return KnownPieces(tokenize)
 
 
 def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -145,95 +110,18 @@ class _Decoder:
         return _binaries(self.letters[gathered(self.starts[ids], sizes)], np.append(0, np.cumsum(sizes))[bounds])
 
 
-def _take_ids(batches: Iterable[pa.RecordBatch], schema: pa.Schema, decoder: _Decoder | None) -> Iterator[pa.RecordBatch]:
-    """Each text's word numbers replaced by the ids of the words before it."""
-    part, ids, lengths, table = -1, [], [], None
+def _encoded(batches: Iterable[pa.RecordBatch], schema: pa.Schema, ranks: dict[bytes, int],
+             decoder: _Decoder | None) -> Iterator[pa.RecordBatch]:
+    """Each row with its text's ids in place of the text."""
+    pieces = known_pieces(ranks)
     for batch in batches:
-        is_text = batch.column("word").is_null().to_numpy(zero_copy_only=False)
-        edges = np.flatnonzero(np.diff(is_text)) + 1
-        for begin, end in zip([0, *edges], [*edges, len(is_text)], strict=True):
-            rows = batch.slice(begin, end - begin)
-            if not len(rows):
-                continue
-            if not is_text[begin]:
-                parts = rows.column("part").to_numpy()
-                if parts[-1] != part:  # a new list of words; the texts of the old one have passed
-                    part, ids, lengths = int(parts[-1]), [], []
-                    rows = rows.slice(int(np.argmax(parts == part)))
-                found = rows.column("ids")
-                ids.append(found.flatten().to_numpy().astype(np.uint32))
-                lengths.append(found.value_lengths().to_numpy())
-                table = None
-                continue
-            if table is None:
-                ids, lengths = [np.concatenate([np.zeros(0, np.uint32), *ids])], [np.concatenate([np.zeros(0, np.int64), *lengths])]
-                table = np.cumsum(lengths[0]) - lengths[0]
-            for block in in_blocks(rows, "coded"):
-                data, offsets = flat(block.column("coded"))
-                words = data.view(np.int32)
-                sizes = lengths[0][words]
-                tokens = ids[0][gathered(table[words], sizes)]
-                ends = np.append(0, np.cumsum(sizes))[offsets // 4]
-                decoded = [decoder.texts(tokens, ends)] if decoder else []
-                yield pa.RecordBatch.from_arrays(
-                    [block.column("row"), _binaries(tokens, ends), pa.array(np.diff(ends)), *decoded], schema=schema)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that Spark works out once, however often it is used."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def rank_table(ranks: dict[bytes, int]) -> Column:
-    """The ranks of all pieces, written in hex, as one literal of the plan.
-
-    Spark searches a map from end to end, so the ranks are dealt over an array
-    of small maps by the piece's checksum.
-    """
-    buckets: list[dict[str, int]] = [{} for _ in range(_RANK_BUCKETS)]
-    for token, rank in ranks.items():
-        buckets[zlib.crc32(token.hex().encode()) % _RANK_BUCKETS][token.hex()] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
-
-
-def rank_of(piece: Column, table: Column) -> Column:
-    """The rank of a piece written in hex, null if it has none."""
-    bucket = F.get(table, (F.crc32(piece) % _RANK_BUCKETS).cast("int"))
-    return F.element_at(bucket, piece)
-
-
-def merged(word: Column, table: Column) -> Column:
-    """The token ids of a word, given as an array of its bytes in hex.
-
-    The lowest-ranked adjacent pair merges first, the leftmost of equals.  The
-    fold's state holds the pieces and the rank of each adjacent pair, so a
-    merge looks up only the two pairs that it makes.
-    """
-    none = F.lit(_NO_RANK)
-
-    def pair(left: Column, right: Column) -> Column:
-        return F.coalesce(rank_of(F.concat(left, right), table), none)
-
-    def merge(state: Column, at: Column) -> Column:
-        parts, ranked = state["parts"], state["ranked"]
-        return let(F.concat(F.get(parts, at), F.get(parts, at + 1)), lambda whole: F.struct(
-            F.array_compact(F.transform(
-                parts, lambda part, i: F.when(i == at, whole).when(i != at + 1, part))).alias("parts"),
-            F.array_compact(F.transform(
-                ranked, lambda rank, i: F.when(i == at - 1, pair(F.get(parts, i), whole))
-                .when(i == at + 1, pair(whole, F.get(parts, i + 1))).when(i != at, rank))).alias("ranked"),
-        ))
-
-    def step(state: Column, _: Column) -> Column:
-        lowest = F.array_min(state["ranked"])
-        return F.when(lowest < none, let(
-            (F.array_position(state["ranked"], lowest) - 1).cast("int"), lambda at: merge(state, at))).otherwise(state)
-
-    pairs = F.transform(F.slice(word, 2, F.size(word)), lambda right, i: pair(F.get(word, i), right))
-    start = F.struct(word.alias("parts"), pairs.alias("ranked"))
-    turns = F.slice(word, 2, F.when(F.size(word) <= LONG_WORD, F.size(word)).otherwise(0))
-    folded = F.aggregate(turns, start, step, lambda state: state["parts"])
-    return F.transform(folded, lambda piece: rank_of(piece, table))
+        for block in in_blocks(batch, "text"):
+            data, offsets = flat(block.column("text"))
+            cuts = cut_points(data, offsets)
+            tokens, ends = pieces.ids(data, offsets, cuts, *distinct_pieces(data, cuts))
+            decoded = [decoder.texts(tokens, ends)] if decoder else []
+            yield pa.RecordBatch.from_arrays(
+                [block.column("row"), _binaries(tokens, ends), pa.array(np.diff(ends)), *decoded], schema=schema)
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", keep_text: bool = True,
@@ -249,18 +137,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", keep_te
     gone = ["token_ids", "n_tokens", *(["decoded"] if and_back else []), *([] if keep_text else [text])]
     keep = F.struct(*[c for c in docs.columns if c not in gone])
     rows = spread_for_cpu(docs).select(keep.alias("row"), F.col(text).cast("string").alias("text"))
-    row = T.StructField("row", rows.schema["row"].dataType)  # null beside a word
-    numbered_type = T.StructType([
-        row, T.StructField("part", T.IntegerType()),
-        T.StructField("word", T.ArrayType(T.StringType())), T.StructField("coded", T.BinaryType())])
     decoded = [T.StructField("decoded", T.BinaryType())] if and_back else []
     done_type = T.StructType([
-        row, T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType()), *decoded])
-    numbered = _in_arrow(rows, lambda batches, out: _number_words(batches, out, ranks), numbered_type)
-    ids = let(rank_table(ranks), lambda table: merged(F.col("word"), table))
-    with_ids = numbered.withColumn("ids", F.when(F.col("word").isNotNull(), ids))
+        rows.schema["row"], T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType()), *decoded])
     decoder = _Decoder(ranks) if and_back else None
-    done = _in_arrow(with_ids, lambda batches, out: _take_ids(batches, out, decoder), done_type)
+    done = _in_arrow(rows, lambda batches, out: _encoded(batches, out, ranks, decoder), done_type)
     return done.select("row.*", *done_type.names[1:])
 
 

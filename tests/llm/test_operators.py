@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -268,6 +269,17 @@ def test_fingerprints_of_very_large_ids_follow_their_order(spark):
         assert got[i] == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_bpe_merges_a_repeated_word_once(monkeypatch):
+    merged, merge = [], bpe.merged_pieces
+    monkeypatch.setattr(bpe, "merged_pieces", lambda word, ranks: merged.append(word) or merge(word, ranks))
+    ranks = {bytes([i]): i for i in range(256)} | {b"ab": 256}
+    texts = pa.record_batch({"row": [{"n": 1}, {"n": 2}], "text": ["xabab xabab", " xabab" * 50]})
+    out = pa.schema([texts.schema.field("row"), ("token_ids", pa.binary()), ("n_tokens", pa.int64())])
+    got, *_ = bpe._encoded([texts, texts], out, ranks, None)
+    assert np.frombuffer(got.column("token_ids")[0].as_py(), "<u4").tolist() == [120, 256, 256, 32, 120, 256, 256]
+    assert merged == [b"xabab", b" xabab"]
+
+
 def test_bpe_of_a_very_long_word(spark):
     rng = random.Random(7)
     long = "".join(rng.choice("abcdefghijstéü") for _ in range(30_000))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import bpe, mixing, near_duplicates, quality, repeats
-from ledgerline.session import scratch_dir
+from ledgerline.llm.matches import without
+from ledgerline.session import materialize, scratch_dir
 
 #: Documents below this quality score are rejected.
 LEAST_QUALITY = 0.3
@@ -75,8 +76,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = near_duplicates.near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"))
     ids = numbered.select("row", F.col("doc.doc_id").alias("id"))
     member = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
-    first = groups.join(ids, F.col("doc_id") == F.col("row")).groupBy("component_id").agg(F.min(member).alias("first"))
-    return numbered.join(first.select("first.row"), "row", "left_semi").select("doc.*")
+    members = materialize(groups.join(ids, F.col("doc_id") == F.col("row")).select("component_id", member.alias("member")))
+    first = members.groupBy("component_id").agg(F.min("member").alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = members.join(first, "component_id").where("member.row != first.row").select("member.row")
+    return without(numbered, materialize(others), "row").select("doc.*")
 
 
 @in_small_batches

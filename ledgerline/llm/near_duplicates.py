@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.matches import likely_matches
 from ledgerline.llm.text import flat, in_blocks, lower_ascii, mix, run_hashes, span_hashes, words
 from ledgerline.session import materialize, spread_for_cpu
 
@@ -106,7 +107,8 @@ def confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, length: int,
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     near = materialize(near.select("a", "b", "left", "right").mapInArrow(likely, "a long, b long"))
-    texts = docs.select("id", "text")
+    paired = near.select(F.explode(F.array("a", "b")).alias("id"))
+    texts = likely_matches(docs.select("id", "text"), paired, "id")
     both = near.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").select("a", "b", "left", "right")
 
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,9 +188,11 @@ def linked_in_cells(full: DataFrame, signed: DataFrame, docs: DataFrame, length:
                 yield pa.RecordBatch.from_pydict({"id": block.column("id"), "digest": [digest(x) for x in own],
                                                   "shingles": [x.tobytes() for x in own]})
 
-    wanted = full.select("id").distinct()
-    texts = docs.select("id", "text").join(wanted, "id", "left_semi").mapInArrow(sets, "id long, digest binary, shingles binary")
-    whole = signed.select("id", "digest", "bands", "signature").join(texts.dropDuplicates(["id", "digest"]), ["id", "digest"])
+    wanted = materialize(full.select("id").distinct())
+    texts = likely_matches(docs.select("id", "text"), wanted, "id").join(wanted, "id", "left_semi").mapInArrow(
+        sets, "id long, digest binary, shingles binary")
+    own = likely_matches(signed.select("id", "digest", "bands", "signature"), wanted, "id")
+    whole = own.join(texts.dropDuplicates(["id", "digest"]), ["id", "digest"])
     parts = F.ceil(F.col("n") / CELL).cast("int")
     dealt = full.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), parts - 1)))

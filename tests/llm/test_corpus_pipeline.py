@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
 import numpy as np
+import pytest
 import tiktoken
 
 import corpus_pipeline
-from ledgerline.llm import bpe
-from ledgerline.session import checkpoint_root
+from ledgerline.llm import bpe, matches
+from ledgerline.session import checkpoint_root, held_setting
 from tests.llm.test_operators import prose
 
 
@@ -47,3 +49,38 @@ def test_all_stages_with_clashing_columns(spark, tmp_path):
     for r in got:
         assert (r.doc_id, r.text, r.source, r.score, r.kept, r.size, r.n_words) == known[r.doc_id][:7]
         assert np.frombuffer(r.token_ids, "<u4").tolist() == other.encode_ordinary(r.text) and r.n_tokens == len(r.token_ids) // 4
+
+
+def shuffle_files(spark) -> dict[Path, int]:
+    """The bytes of each shuffle file that the session has on disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {p: p.stat().st_size for folder in folders for p in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+
+def test_texts_without_near_copies_are_not_shuffled(spark, tmp_path):
+    """Made-up long texts, of which only two are alike; small tables aren't broadcast, as if they were large."""
+    rng = random.Random(8)
+    texts = [" ".join(rng.randbytes(5).hex() for _ in range(10_000)) for _ in range(60)]
+    rows = [*enumerate(texts), (60, texts[7] + " more")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    checkpoint_root(spark)
+    before = shuffle_files(spark)
+    with held_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        kept = corpus_pipeline.keep_one_of_each(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), "")
+        assert sorted(map(tuple, kept.collect())) == rows[:60]
+        written = sum(size for path, size in shuffle_files(spark).items() if path not in before)
+    assert written < sum(map(len, texts)) / 4
+
+
+@pytest.mark.parametrize("most_bits", [8, 1 << 28])
+def test_rows_without_a_match_equal_an_anti_join(spark, monkeypatch, most_bits):
+    monkeypatch.setattr(matches, "MOST_BITS", most_bits)
+    rows = spark.createDataFrame([(i % 4000 if i % 9 else None, i) for i in range(9000)], "id long, row long")
+    keys = spark.createDataFrame([(i * 7 - 3000 if i % 5 else None,) for i in range(1000)], "id long")
+    gone = {r.id for r in keys.collect()} - {None}
+    every = rows.collect()
+    assert sorted(r.row for r in matches.without(rows, keys, "id").collect()) == [r.row for r in every if r.id not in gone]
+    likely = {r.row for r in matches.likely_matches(rows, keys, "id").collect()}
+    assert likely >= {r.row for r in every if r.id in gone}
+    assert most_bits == 8 or len(likely) < 0.3 * len(every)
+    assert matches.without(rows, keys.where("false"), "id").count() == len(every)
